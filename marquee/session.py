@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,6 +25,11 @@ def shared_dir(spark: SparkSession) -> str:
     )
 
 
+def folder_key(folder: str) -> str:
+    """A short stable key for an input folder, so reruns on it find their own outputs."""
+    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 def job_dir(spark: SparkSession, job: str, key: str | None = None) -> str:
     """A folder for one job's outputs below the shared folder.
 
