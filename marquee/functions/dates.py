@@ -24,7 +24,7 @@ def catalogue_id(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """A valid ``YYYY-MM-DD`` calendar date, else null (``1995``, ``TBA``, ``''``)."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def rating_time(c: Column | str) -> Column:

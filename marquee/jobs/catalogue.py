@@ -89,13 +89,13 @@ def language_top_counts(spark: SparkSession, folder: str) -> DataFrame:
 def encode_language(spark: SparkSession, folder: str) -> DataFrame:
     """Top-20 languages kept, the rest (and null) bucketed as ``other``, coded in sorted order."""
     movies = _movies(spark, folder)
-    return feat.encode_language(movies, feat.fit_language_vocabulary(movies))
+    return feat.encode_language(movies, *feat.fit_languages(movies))
 
 
 def impute_encode_status(spark: SparkSession, folder: str) -> DataFrame:
     """Missing statuses filled with the most common one, then coded in sorted order."""
     movies = _movies(spark, folder)
-    return feat.impute_encode_status(movies, feat.fit_status_vocabulary(movies))
+    return feat.impute_encode_status(movies, *feat.fit_status(movies))
 
 
 def overview_tokens(spark: SparkSession, folder: str) -> DataFrame:

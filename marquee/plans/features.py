@@ -219,10 +219,17 @@ def language_bucket(top: list[str]) -> F.Column:
     return F.when(lang.isNotNull() & F.array_contains(keep, lang), lang).otherwise(F.lit(OTHER_LANGUAGE))
 
 
-def encode_language(movies_df: DataFrame, vocab: Vocabulary) -> DataFrame:
-    bucket = language_bucket(vocab.languages)
+def fit_languages(movies_df: DataFrame, k: int = TOP_LANGUAGES) -> tuple[list[str], dict[str, int]]:
+    """The top-``k`` languages and the sorted codes of the buckets they leave (``other`` included)."""
+    languages = [r.original_language for r in language_top_counts(movies_df, k).collect()]
+    buckets = movies_df.select(language_bucket(languages).alias("b")).distinct().limit(MAX_CODES + 1).collect()
+    return languages, _codes([r.b for r in buckets])
+
+
+def encode_language(movies_df: DataFrame, languages: list[str], codes: dict[str, int]) -> DataFrame:
+    bucket = language_bucket(languages)
     return movies_df.select(
-        "tmdbId", bucket.alias("language_bucket"), _code_column(bucket, vocab.language_codes).alias("original_language_enc")
+        "tmdbId", bucket.alias("language_bucket"), _code_column(bucket, codes).alias("original_language_enc")
     )
 
 
@@ -230,9 +237,18 @@ def status_filled(mode: str | None) -> F.Column:
     return F.coalesce(F.col("status"), F.lit(mode).cast("string"))
 
 
-def impute_encode_status(movies_df: DataFrame, vocab: Vocabulary) -> DataFrame:
-    filled = status_filled(vocab.status_mode)
-    return movies_df.select("tmdbId", filled.alias("status_filled"), _code_column(filled, vocab.status_codes).alias("status"))
+def fit_status(movies_df: DataFrame) -> tuple[str | None, dict[str, int]]:
+    """The most common status (ties to the smaller value) and the sorted codes of the filled statuses."""
+    statuses = movies_df.where(F.col("status").isNotNull()).groupBy("status").agg(F.count(F.lit(1)).alias("n"))
+    mode_row = statuses.orderBy(F.col("n").desc(), F.col("status").asc()).limit(1).collect()
+    mode = mode_row[0].status if mode_row else None
+    filled = movies_df.select(status_filled(mode).alias("s")).where("s IS NOT NULL").distinct().limit(MAX_CODES + 1).collect()
+    return mode, _codes([r.s for r in filled])
+
+
+def impute_encode_status(movies_df: DataFrame, mode: str | None, codes: dict[str, int]) -> DataFrame:
+    filled = status_filled(mode)
+    return movies_df.select("tmdbId", filled.alias("status_filled"), _code_column(filled, codes).alias("status"))
 
 
 # ---------------------------------------------------------------- overview text
@@ -319,22 +335,16 @@ def fit_vocabulary(movies_df: DataFrame, stop_words: list[str]) -> Vocabulary:
     """Fit the genre, bigram, language and status vocabularies and the year statistics."""
     genres = top_genres(movies_df)
     bigram_vocab = top_bigrams(movies_df, stop_words)
-    languages = [r.original_language for r in language_top_counts(movies_df).collect()]
-    buckets = movies_df.select(language_bucket(languages).alias("b")).distinct().limit(MAX_CODES + 1).collect()
-    statuses = (
-        movies_df.where(F.col("status").isNotNull()).groupBy("status").agg(F.count(F.lit(1)).alias("n"))
-    )
-    mode_row = statuses.orderBy(F.col("n").desc(), F.col("status").asc()).limit(1).collect()
-    mode = mode_row[0].status if mode_row else None
-    filled = movies_df.select(status_filled(mode).alias("s")).where("s IS NOT NULL").distinct().limit(MAX_CODES + 1).collect()
+    languages, language_codes = fit_languages(movies_df)
+    mode, status_codes = fit_status(movies_df)
     stats = release_year_stats(movies_df).first()
     return Vocabulary(
         genres=genres,
         bigrams=bigram_vocab,
         languages=languages,
-        language_codes=_codes([r.b for r in buckets]),
+        language_codes=language_codes,
         status_mode=mode,
-        status_codes=_codes([r.s for r in filled]),
+        status_codes=status_codes,
         mean_year=None if stats.mean_year is None else float(stats.mean_year),
         max_year=None if stats.max_year is None else int(stats.max_year),
     )
