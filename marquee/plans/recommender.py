@@ -13,20 +13,19 @@ driver threads and share the cluster; each model is released after scoring.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, IntegerType, LongType, StructField, StructType
 from pyspark.util import inheritable_thread_target
 
 from marquee.operators.metrics import finite, rmse
 from marquee.operators.split import fold_column, split_column
+from marquee.operators.topk import top_k_per_group
 from marquee.sources.ratings import usable_ratings
 from marquee.session import ensure_checkpoint_dir
 
@@ -230,86 +229,43 @@ def cross_validate(ratings: DataFrame, spec: dict = CV_GRID, folds: int = 10, se
 
 # ---------------------------------------------------------------- recommendations
 
-_REC_SCHEMA = StructType(
-    [
-        StructField("userId", LongType()),
-        StructField("movieId", LongType()),
-        StructField("prediction", FloatType()),
-        StructField("pos", IntegerType()),
-    ]
-)
-
-
-def _chunk_scorer(item_ids: np.ndarray, item_vecs: np.ndarray):
-    """Score user-factor batches against one chunk of movie factors.
 
-    Each user keeps its ``need`` best movies of the chunk, ``need`` being 10
-    plus the number of movies the user rated, so after removing rated movies
-    at least 10 unrated ones (or all) remain. Ties break by movie id.
-    """
-
-    def run(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        order_ids = item_ids
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            users = np.stack(pdf["features"].to_numpy()).astype(np.float32)
-            scores = users @ item_vecs.T
-            out_u, out_m, out_p, out_pos = [], [], [], []
-            for row, uid, need in zip(scores, pdf["id"].to_numpy(), pdf["need"].to_numpy()):
-                take = int(min(need, len(order_ids)))
-                idx = np.lexsort((order_ids, -row))[:take]
-                out_u.append(np.full(take, uid, dtype=np.int64))
-                out_m.append(order_ids[idx])
-                out_p.append(row[idx])
-                out_pos.append(np.arange(take, dtype=np.int32))
-            yield pd.DataFrame(
-                {
-                    "userId": np.concatenate(out_u),
-                    "movieId": np.concatenate(out_m).astype(np.int64),
-                    "prediction": np.concatenate(out_p).astype(np.float32),
-                    "pos": np.concatenate(out_pos),
-                }
-            )
-
-    return run
-
-
-def recommend(model: ALSModel, rated: DataFrame, k: int = 10, chunk_rows: int = 200_000) -> DataFrame:
+def recommend(model: ALSModel, rated: DataFrame, k: int = 10) -> DataFrame:
     """Each user's ``k`` unrated movies with the highest predicted rating.
 
-    Movie factors are scored in chunks of at most ``chunk_rows`` movies; each
-    chunk is small enough to ship to every task, and the chunk loop covers all
-    movies, so the result is exact however many movies there are. Per user the
-    ``k + rated`` best of each chunk are kept, rated movies are removed by an
-    anti-join, and a per-user ranking picks the final ``k``.
+    A user who rated ``r`` movies needs the ``k + r`` best-scored movies to be
+    sure ``k`` unrated ones remain. Users are grouped by the power of two just
+    above ``r``, and each group asks MLlib's blocked scorer for ``k + 2^b``
+    movies per user, so every user gets enough candidates and the candidate
+    count stays within twice the rating count plus ``k`` per user. Rated movies
+    are then removed by an anti-join and the final ``k`` picked per user.
     """
     spark = model.userFactors.sparkSession
     rated_pairs = rated.select("userId", "movieId").distinct()
     counts = rated_pairs.groupBy("userId").agg(F.count(F.lit(1)).alias("n_rated"))
     users = (
-        model.userFactors.withColumn("id", F.col("id").cast("bigint"))
-        .join(counts, F.col("id") == F.col("userId"), "left")
-        .select("id", "features", (F.coalesce(F.col("n_rated"), F.lit(0)) + F.lit(k)).alias("need"))
+        model.userFactors.select(F.col("id").cast("bigint").alias("userId"))
+        .join(counts, "userId", "left")
+        .select("userId", F.coalesce(F.col("n_rated"), F.lit(0)).alias("n_rated"))
+        .withColumn("bucket", F.when(F.col("n_rated") == 0, 0).otherwise(F.ceil(F.log2(F.col("n_rated"))).cast("int")))
     )
-    items = model.itemFactors.select(F.col("id").cast("bigint").alias("id"), "features")
-    n_items = items.count()
+    buckets = [r.bucket for r in users.select("bucket").distinct().collect()]
     parts = []
-    for start in range(0, max(n_items, 1), chunk_rows):
-        chunk = items.orderBy("id").offset(start).limit(chunk_rows).toPandas()
-        if chunk.empty:
-            continue
-        ids = chunk["id"].to_numpy().astype(np.int64)
-        vecs = np.stack(chunk["features"].to_numpy()).astype(np.float32)
-        parts.append(users.mapInPandas(_chunk_scorer(ids, vecs), _REC_SCHEMA))
+    for b in sorted(buckets):
+        subset = users.where(F.col("bucket") == b).select(F.col("userId").cast("int").alias("userId"))
+        need = k + (0 if b == 0 else 2**b) + (1 if b == 0 else 0)
+        recs = model.recommendForUserSubset(subset, need)
+        parts.append(
+            recs.select(F.col("userId").cast("bigint").alias("userId"), F.explode("recommendations").alias("r")).select(
+                "userId", F.col("r.movieId").cast("bigint").alias("movieId"), F.col("r.rating").cast("float").alias("prediction")
+            )
+        )
     if not parts:
         return spark.createDataFrame([], "userId bigint, rank int, movieId bigint, prediction float")
     cand = parts[0]
     for p in parts[1:]:
         cand = cand.unionByName(p)
     cand = cand.join(rated_pairs, ["userId", "movieId"], "left_anti")
-    from marquee.operators.topk import top_k_per_group
-
     ranked = top_k_per_group(cand, ["userId"], [F.col("prediction").desc(), F.col("movieId").asc()], k)
     return ranked.select("userId", "rank", "movieId", "prediction")
 
