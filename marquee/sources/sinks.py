@@ -52,6 +52,14 @@ def read_json_report(spark: SparkSession, path: str) -> dict:
     return rows[0].asDict() if rows else {}
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a plain file rather than a folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     jvm = spark.sparkContext._jvm

@@ -24,15 +24,23 @@ from marquee.functions.dates import utc_date
 from marquee.operators.latest import LatestRatingsTable, VersionedTable
 from marquee.operators.topk import top_k_per_group
 from marquee.sources.ratings import RATINGS_SCHEMA, classify, clean_ratings, timed_valid_ratings
-from marquee.sources.sinks import list_dirs
+from marquee.sources.sinks import is_file, list_dirs
 
 SESSION_GAP_SECONDS = 1800
 
 
 def read_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The feed as a file stream; a folder streams its files, a single file streams alone.
+
+    A file stream watches a folder, so a single-file feed is read as its
+    folder filtered to that file's name.
+    """
     reader = spark.readStream.schema(RATINGS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if is_file(spark, source):
+        folder, _, name = source.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder or "/")
     return reader.parquet(source)
 
 
