@@ -222,3 +222,68 @@ def enrich_ratings(spark: SparkSession, folder: str, out: str | None = None) ->
 def company_names(spark: SparkSession, folder: str) -> DataFrame:
     """Per deduplicated movie: its production company names."""
     return _movies(spark, folder).select("tmdbId", literal_names("production_companies").alias("company_names"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the input tables (registered as views under their
+# table names) that state what some of the jobs above return. The tests run
+# them next to the Spark jobs and compare the results.
+
+DEDUPE_CATALOGUE_SQL = """
+SELECT CAST(id AS BIGINT) AS tmdbId, min(line_no) AS line_no
+FROM movie_catalogue WHERE regexp_full_match(id, '[0-9]{1,18}')
+GROUP BY 1
+"""
+
+DUPLICATE_CATALOGUE_IDS_SQL = """
+WITH lines AS (
+  SELECT CAST(id AS BIGINT) AS tmdbId, * EXCLUDE (line_no), line_no
+  FROM movie_catalogue WHERE regexp_full_match(id, '[0-9]{1,18}')
+), variants AS (
+  SELECT DISTINCT * EXCLUDE (line_no) FROM lines
+)
+SELECT l.tmdbId, count(*) AS lines, min(line_no) AS first_line,
+       (SELECT count(*) FROM variants v WHERE v.tmdbId = l.tmdbId) > 1 AS differing
+FROM lines l GROUP BY l.tmdbId HAVING count(*) > 1
+"""
+
+LANGUAGE_TOP_COUNTS_SQL = """
+WITH kept AS (
+  SELECT c.original_language
+  FROM movie_catalogue c
+  JOIN (SELECT min(line_no) AS line_no FROM movie_catalogue
+        WHERE regexp_full_match(id, '[0-9]{1,18}') GROUP BY CAST(id AS BIGINT)) d USING (line_no)
+), counted AS (
+  SELECT original_language, count(*) AS movies FROM kept
+  WHERE original_language IS NOT NULL GROUP BY 1
+)
+SELECT original_language, movies,
+       CAST(row_number() OVER (ORDER BY movies DESC, original_language) AS INTEGER) AS rank
+FROM counted ORDER BY rank LIMIT 20
+"""
+
+RELEASE_YEAR_STATS_SQL = """
+WITH kept AS (
+  SELECT c.release_date
+  FROM movie_catalogue c
+  JOIN (SELECT min(line_no) AS line_no FROM movie_catalogue
+        WHERE regexp_full_match(id, '[0-9]{1,18}') GROUP BY CAST(id AS BIGINT)) d USING (line_no)
+), dated AS (
+  SELECT CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN year(try_strptime(release_date, '%Y-%m-%d')) END AS y
+  FROM kept
+)
+SELECT avg(y) AS mean_year, CAST(max(y) AS INTEGER) AS max_year,
+       count(y) AS dated, count(*) - count(y) AS undated
+FROM dated
+"""
+
+LINK_CATALOGUE_SQL = """
+WITH movies AS (
+  SELECT CAST(id AS BIGINT) AS tmdbId FROM movie_catalogue
+  WHERE regexp_full_match(id, '[0-9]{1,18}') GROUP BY 1
+)
+SELECT m.tmdbId, l.movieId, l.imdbId
+FROM movies m LEFT JOIN (SELECT * FROM movie_links WHERE tmdbId IS NOT NULL) l USING (tmdbId)
+"""

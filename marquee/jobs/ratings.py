@@ -165,3 +165,156 @@ def split_summary(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) ->
         .agg(F.count(F.lit(1)).alias("rows"), F.avg("rating").alias("mean_rating"))
     )
 
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the input tables (registered as views under their
+# table names) that state what some of the jobs above return. The tests run
+# them next to the Spark jobs and compare the results.
+
+MOVIE_RATING_STATS_SQL = """
+SELECT movieId, count(*) AS ratings, count(DISTINCT userId) AS raters,
+       avg(rating) AS mean_rating, stddev_pop(rating) AS stddev_rating,
+       min(rating) AS min_rating, max(rating) AS max_rating
+FROM movie_ratings
+WHERE movieId IS NOT NULL AND rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0
+GROUP BY movieId
+"""
+
+USER_ACTIVITY_STATS_SQL = """
+WITH timed AS (
+  SELECT userId, movieId, rating,
+         CASE WHEN regexp_full_match("timestamp", '[0-9]+')
+                THEN make_timestamp(try_cast("timestamp" AS BIGINT) * 1000000)
+              WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END AS t
+  FROM movie_ratings
+  WHERE movieId IS NOT NULL AND rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0
+)
+SELECT userId, count(*) AS ratings, count(DISTINCT movieId) AS movies, avg(rating) AS mean_rating,
+       min(t) AS first_at, max(t) AS last_at
+FROM timed GROUP BY userId
+"""
+
+RATING_VALUE_HISTOGRAM_SQL = """
+SELECT rating, count(*) AS rows, coalesce(rating BETWEEN 0.5 AND 5.0, false) AS valid
+FROM movie_ratings GROUP BY rating
+"""
+
+RATINGS_PER_MONTH_SQL = """
+WITH timed AS (
+  SELECT userId, rating,
+         CASE WHEN regexp_full_match("timestamp", '[0-9]+')
+                THEN make_timestamp(try_cast("timestamp" AS BIGINT) * 1000000)
+              WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END AS t
+  FROM movie_ratings
+  WHERE movieId IS NOT NULL AND rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0
+)
+SELECT CAST(date_trunc('month', t) AS DATE) AS month, count(*) AS ratings,
+       count(DISTINCT userId) AS raters, avg(rating) AS mean_rating
+FROM timed WHERE t IS NOT NULL GROUP BY 1
+"""
+
+RATINGS_VALIDATION_REPORT_SQL = """
+WITH checked AS (
+  SELECT CASE WHEN movieId IS NULL THEN 'null_movie'
+              WHEN rating IS NULL THEN 'null_rating'
+              WHEN NOT (rating BETWEEN 0.5 AND 5.0) THEN 'rating_range'
+              WHEN NOT (regexp_full_match(coalesce("timestamp", ''), '[0-9]+')
+                        OR try_strptime(CASE WHEN regexp_full_match("timestamp",
+                             '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN "timestamp" END,
+                             '%Y-%m-%d %H:%M:%S') IS NOT NULL) THEN 'bad_timestamp'
+              ELSE 'clean' END AS outcome
+  FROM movie_ratings
+)
+SELECT outcome, count(*) AS rows FROM checked GROUP BY outcome
+"""
+
+INGEST_RATINGS_SQL = """
+WITH timed AS (
+  SELECT userId, movieId, rating,
+         CASE WHEN regexp_full_match("timestamp", '[0-9]+')
+                THEN make_timestamp(try_cast("timestamp" AS BIGINT) * 1000000)
+              WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END AS rated_at
+  FROM movie_ratings
+  WHERE movieId IS NOT NULL AND rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0
+)
+SELECT userId, movieId, rating, rated_at FROM timed WHERE rated_at IS NOT NULL
+"""
+
+UPSERT_LATEST_RATINGS_SQL = """
+WITH timed AS (
+  SELECT userId, movieId, rating,
+         CASE WHEN regexp_full_match("timestamp", '[0-9]+')
+                THEN make_timestamp(try_cast("timestamp" AS BIGINT) * 1000000)
+              WHEN regexp_full_match("timestamp", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') END AS rated_at
+  FROM movie_ratings
+  WHERE movieId IS NOT NULL AND rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId ORDER BY rated_at DESC, rating DESC) AS rn
+  FROM timed WHERE rated_at IS NOT NULL
+)
+SELECT userId, movieId, rating, rated_at FROM ranked WHERE rn = 1
+"""
+
+RATING_BASELINES_SQL = """
+WITH usable AS (
+  SELECT movieId, rating, avg(rating) OVER (PARTITION BY movieId) AS movie_mean
+  FROM movie_ratings WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL
+)
+SELECT count(*) AS rows, avg(rating) AS mean_rating, stddev_pop(rating) AS rmse_global_mean,
+       sqrt(avg((rating - movie_mean) * (rating - movie_mean))) AS rmse_movie_mean
+FROM usable
+"""
+
+COLD_START_REQUESTS_SQL = """
+WITH usable AS (
+  SELECT userId, movieId FROM movie_ratings
+  WHERE userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL
+), classified AS (
+  SELECT CASE WHEN r.userId IS NULL OR r.movieId IS NULL THEN 'null_id'
+              WHEN NOT ku AND NOT km THEN 'cold_both'
+              WHEN NOT ku THEN 'cold_user'
+              WHEN NOT km THEN 'cold_movie'
+              ELSE 'known' END AS category
+  FROM (SELECT *, userId IN (SELECT userId FROM usable) AS ku,
+               movieId IN (SELECT movieId FROM usable) AS km
+        FROM score_requests) r
+)
+SELECT category, count(*) AS requests FROM classified GROUP BY category
+"""
+
+INGEST_LINKS_SQL = """
+SELECT movieId, imdbId, tmdbId FROM movie_links WHERE tmdbId IS NOT NULL
+"""
+
+INGEST_SCORE_REQUESTS_SQL = """
+SELECT userId, movieId FROM score_requests WHERE userId IS NOT NULL AND movieId IS NOT NULL
+"""
+
+TOP_RATED_MOVIES_SQL = """
+WITH stats AS (
+  SELECT movieId, count(*) AS ratings, avg(rating) AS mean_rating
+  FROM movie_ratings
+  WHERE movieId IS NOT NULL AND rating IS NOT NULL AND rating BETWEEN 0.5 AND 5.0
+  GROUP BY movieId HAVING count(*) >= 100
+), movies AS (
+  SELECT CAST(c.id AS BIGINT) AS tmdbId, c.title
+  FROM movie_catalogue c
+  JOIN (SELECT min(line_no) AS line_no FROM movie_catalogue
+        WHERE regexp_full_match(id, '[0-9]{1,18}') GROUP BY CAST(id AS BIGINT)) d USING (line_no)
+), titled AS (
+  SELECT s.movieId, s.ratings, s.mean_rating, arg_min(m.title, m.tmdbId) AS title
+  FROM stats s
+  LEFT JOIN movie_links l ON l.movieId = s.movieId
+  LEFT JOIN movies m ON m.tmdbId = l.tmdbId
+  GROUP BY s.movieId, s.ratings, s.mean_rating
+)
+SELECT CAST(row_number() OVER (ORDER BY mean_rating DESC, ratings DESC, movieId) AS INTEGER) AS rank,
+       movieId, title, ratings, mean_rating
+FROM titled ORDER BY rank LIMIT 100
+"""
