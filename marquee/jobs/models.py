@@ -114,7 +114,7 @@ def train_recommender(
     out: str | None = None,
     spec: dict | None = None,
     seed: int = DEFAULT_SEED,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Tune, validate, refit and save the ALS model; returns the one-row training report.
 

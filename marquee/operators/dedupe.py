@@ -1,6 +1,6 @@
 """Keep the first row per key by an explicit order column.
 
-Written as ``min(struct(order, ...))`` per key rather than a window, so Spark
+Both operators aggregate per key rather than rank in a window, so Spark
 combines rows map-side before the shuffle and never sorts a whole key group;
 a key that holds a large share of the rows costs no more than any other.
 """
@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """One row per key: the row with the smallest ``order_col`` (ties by the other columns)."""
-    rest = [c for c in df.columns if c not in keys and c != order_col]
-    packed = F.min(F.struct(F.col(order_col), *[F.col(c) for c in rest])).alias("_first")
-    out = df.groupBy(*keys).agg(packed)
-    return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order_col, *rest]]).select(*df.columns)
+    """One row per key: the row with the smallest ``order_col``.
+
+    ``order_col`` must be unique within a key (a line number, say) and keys
+    must be non-null. The first value per key comes from a two-column
+    aggregate, and the rows are then picked by a semi-join on the key and
+    that value: the join hashes both columns, so a hot key is spread over
+    many tasks, and Catalyst still prunes every column the caller does not
+    read at the scan.
+    """
+    firsts = df.groupBy(*keys).agg(F.min(order_col).alias(order_col))
+    return df.join(firsts, [*keys, order_col], "left_semi")
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:

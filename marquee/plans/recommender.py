@@ -6,7 +6,7 @@ of a user's and a movie's factors, not clipped; it is NaN when either side
 has no factor (cold start), and evaluation leaves those rows out.
 
 Tuning fits many models on the same cached split. The fits are independent
-Spark jobs, so up to ``parallelism`` of them are submitted at once from
+Spark jobs, so up to ``parallelism`` of them are submitted at once (eight by default) from
 driver threads and share the cluster; each model is released after scoring.
 """
 
@@ -141,7 +141,7 @@ def _first_best(scores: Sequence[float]) -> int:
     return best_i
 
 
-def grid_search(ratings: DataFrame, spec: dict = SEARCH_GRID, seed: int = DEFAULT_SEED, test_fraction: float = 0.15, parallelism: int = 4) -> DataFrame:
+def grid_search(ratings: DataFrame, spec: dict = SEARCH_GRID, seed: int = DEFAULT_SEED, test_fraction: float = 0.15, parallelism: int = 8) -> DataFrame:
     """Hold-out RMSE of every setting on one seeded split; ``is_best`` marks the first minimum."""
     spark = ratings.sparkSession
     ensure_checkpoint_dir(spark)
@@ -159,7 +159,7 @@ def grid_search(ratings: DataFrame, spec: dict = SEARCH_GRID, seed: int = DEFAUL
     return spark.createDataFrame(rows, "rank int, max_iter int, reg_param double, rmse double, is_best boolean")
 
 
-def repeated_holdout(ratings: DataFrame, setting: Setting = Setting(15, 20, 0.05), runs: int = 5, seed: int = DEFAULT_SEED, test_fraction: float = 0.2, parallelism: int = 4) -> DataFrame:
+def repeated_holdout(ratings: DataFrame, setting: Setting = Setting(15, 20, 0.05), runs: int = 5, seed: int = DEFAULT_SEED, test_fraction: float = 0.2, parallelism: int = 8) -> DataFrame:
     """RMSE over ``runs`` independent seeded 4:1 splits (test sets may overlap; not k-fold)."""
     spark = ratings.sparkSession
     ensure_checkpoint_dir(spark)
@@ -185,7 +185,7 @@ def repeated_holdout(ratings: DataFrame, setting: Setting = Setting(15, 20, 0.05
     return spark.createDataFrame(rows, "run int, train_rows bigint, test_rows bigint, rmse double")
 
 
-def cross_validate(ratings: DataFrame, spec: dict = CV_GRID, folds: int = 10, seed: int = DEFAULT_SEED, parallelism: int = 4) -> tuple[DataFrame, float | None]:
+def cross_validate(ratings: DataFrame, spec: dict = CV_GRID, folds: int = 10, seed: int = DEFAULT_SEED, parallelism: int = 8) -> tuple[DataFrame, float | None]:
     """k-fold search on a seeded 90% of rows, then the winner's RMSE on the other 10%.
 
     Folds come from a different seed than the outer split, so the two are not
