@@ -132,16 +132,16 @@ def test_company_peer_mean_year(spark, folder):
     assert got == peer_years(movies)
 
 
-def test_impute_release_dates(spark, folder):
-    movies = deduped(load_lines(folder))
+def imputed_dates(movies):
+    """``tmdbId -> (date, rule)`` by the four fallback rules."""
     years = [y for y in (year_of(m["release_date"]) for m in movies.values()) if y is not None]
     max_year = max(years) if years else None
     mean_year = round(sum(years) / len(years)) if years else None
     peers = peer_years(movies)
-    want = {}
+    out = {}
     for key, m in movies.items():
         if year_of(m["release_date"]) is not None:
-            want[key] = (dt.date.fromisoformat(m["release_date"]), 0)
+            out[key] = (dt.date.fromisoformat(m["release_date"]), 0)
             continue
         ty = text_year(m)
         if m["status"] == "Planned" and max_year is not None:
@@ -154,9 +154,14 @@ def test_impute_release_dates(spark, folder):
             y, rule = mean_year, 4
         else:
             y, rule = None, None
-        want[key] = (dt.date(y, 1, 1) if y is not None else None, rule)
+        out[key] = (dt.date(y, 1, 1) if y is not None else None, rule)
+    return out
+
+
+def test_impute_release_dates(spark, folder):
+    movies = deduped(load_lines(folder))
     got = {r.tmdbId: (r.release_date, r.rule) for r in catalogue.impute_release_dates(spark, folder).collect()}
-    assert got == want
+    assert got == imputed_dates(movies)
 
 
 def test_language_and_status_codes(spark, folder):
