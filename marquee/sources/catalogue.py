@@ -111,7 +111,9 @@ def validation_report(df: DataFrame) -> DataFrame:
     checks = [F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("c"), F.lit("null").alias("p"))) for c in df.columns]
     checks.append(F.when(~F.col("id").rlike(DIGITS_ID), F.struct(F.lit("id").alias("c"), F.lit("not_digits").alias("p"))))
     date_ok = F.col("release_date").rlike(ISO_DATE) & parse_date("release_date").isNotNull()
-    checks.append(F.when(~date_ok, F.struct(F.lit("release_date").alias("c"), F.lit("not_date").alias("p"))))
+    # A null date is only ``null``; without this guard ``null AND false`` would count it here too.
+    bad_date = F.col("release_date").isNotNull() & ~date_ok
+    checks.append(F.when(bad_date, F.struct(F.lit("release_date").alias("c"), F.lit("not_date").alias("p"))))
     for c in LIST_COLUMNS:
         checks.append(F.when(~is_list_literal(c), F.struct(F.lit(c).alias("c"), F.lit("not_list").alias("p"))))
     statuses = F.array(*[F.lit(s) for s in KNOWN_STATUSES])

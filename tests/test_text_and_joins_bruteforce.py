@@ -132,3 +132,92 @@ def test_unlinked_ratings(spark, folder):
             want[m] = ("no_catalogue", n)
     got = {r.movieId: (r.reason, r.ratings) for r in ratings.unlinked_ratings(spark, folder).collect()}
     assert got == want
+
+
+def test_build_movie_features(spark, folder):
+    movies = deduped(load_lines(folder))
+    stops = stop_words(folder)
+    got = defaultdict(dict)
+    for r in catalogue.build_movie_features(spark, folder).collect():
+        got[r.tmdbId][r.feature] = r.value
+    assert set(got) == set(movies)
+    names = {frozenset(f) for f in got.values()}
+    assert len(names) == 1
+
+    genres = ranked_counts(Counter(n for m in movies.values() for n in (literal_names(m["genres"]) or []) if n is not None))
+    toks = {k: tokens(m["overview"], stops) for k, m in movies.items()}
+    bigrams = ranked_counts(Counter(f"{a} {b}" for t in toks.values() for a, b in zip(t, t[1:])))
+    langs = ranked_counts(Counter(m["original_language"] for m in movies.values() if m["original_language"] is not None))
+    top = {lang for lang, (_, rank) in langs.items() if rank <= 20}
+    bucket = {k: (m["original_language"] if m["original_language"] in top else "other") for k, m in movies.items()}
+    lcodes = {v: i for i, v in enumerate(sorted(set(bucket.values())))}
+    statuses = Counter(m["status"] for m in movies.values() if m["status"] is not None)
+    mode = min(statuses.items(), key=lambda kv: (-kv[1], kv[0]))[0] if statuses else None
+    filled = {k: (m["status"] if m["status"] is not None else mode) for k, m in movies.items()}
+    scodes = {v: i for i, v in enumerate(sorted({v for v in filled.values() if v is not None}))}
+    dates = imputed_dates(movies)
+    for k, m in movies.items():
+        want = {
+            "popularity": m["popularity"] or 0.0,
+            "vote_average": m["vote_average"] or 0.0,
+            "vote_count": m["vote_count"] or 0.0,
+            "status": float(scodes[filled[k]]) if filled[k] is not None else None,
+            "original_language_enc": float(lcodes[bucket[k]]),
+            "year": float(decade(dates[k][0]) or 0),
+        }
+        for g, (_, rank) in genres.items():
+            if rank <= 10:
+                want[g] = float(m["genres"] is not None and g in m["genres"])
+        for b, (_, rank) in bigrams.items():
+            if rank <= 13:
+                want[b.replace(" ", "_")] = float(m["overview"] is not None and b in normalised(m["overview"]))
+        assert got[k] == want, k
+
+
+def test_enrich_keeps_every_rating(spark, folder):
+    enriched = catalogue.enrich_ratings(spark, folder)
+    raw = pq.read_table(os.path.join(folder, "movie_ratings.parquet")).num_rows
+    assert enriched.count() == raw
+    movies = deduped(load_lines(folder))
+    link = {r["movieId"]: r for r in links(folder) if r["tmdbId"] is not None}
+    for r in enriched.select("movieId", "tmdbId", "imdbId", "popularity").collect():
+        hit = link.get(r.movieId)
+        if hit is None or hit["tmdbId"] not in movies:
+            assert r.popularity is None
+        else:
+            assert (r.tmdbId, r.imdbId) == (hit["tmdbId"], hit["imdbId"])
+            assert r.popularity == (movies[hit["tmdbId"]]["popularity"] or 0.0)
+
+
+STATUSES = {"Released", "Rumored", "Post Production", "In Production", "Planned", "Canceled"}
+LIST_COLUMNS = ("genres", "production_companies", "production_countries", "spoken_languages")
+
+
+def test_catalogue_validation_report(spark, folder):
+    import re
+
+    from tests.test_catalogue_bruteforce import year_of
+
+    lines = load_lines(folder)
+    counts = Counter()
+    seen = {}
+    for line in sorted(lines, key=lambda r: r["line_no"]):
+        for col, value in line.items():
+            if value is None:
+                counts[(col, "null")] += 1
+        if line["id"] is not None and not re.fullmatch(r"[0-9]{1,18}", line["id"]):
+            counts[("id", "not_digits")] += 1
+        if line["release_date"] is not None and year_of(line["release_date"]) is None:
+            counts[("release_date", "not_date")] += 1
+        for col in LIST_COLUMNS:
+            if line[col] is not None and literal_names(line[col]) is None:
+                counts[(col, "not_list")] += 1
+        if line["status"] is not None and line["status"] not in STATUSES:
+            counts[("status", "unknown_status")] += 1
+        if line["id"] is not None and re.fullmatch(r"[0-9]{1,18}", line["id"]):
+            key = int(line["id"])
+            if key in seen:
+                counts[("id", "repeated_id")] += 1
+            seen[key] = True
+    got = {(r.column_name, r.problem): r.lines for r in catalogue.catalogue_validation_report(spark, folder).collect()}
+    assert got == dict(counts)
