@@ -130,7 +130,7 @@ def _score_settings(train: DataFrame, test: DataFrame, settings: Sequence[Settin
     if parallelism <= 1:
         return [one(s) for s in settings]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(inheritable_thread_target(one), settings))
+        return list(pool.map(inheritable_thread_target(train.sparkSession)(one), settings))
 
 
 def _first_best(scores: Sequence[float]) -> int:
@@ -179,7 +179,7 @@ def repeated_holdout(ratings: DataFrame, setting: Setting = Setting(15, 20, 0.05
             rows = [one(r) for r in range(1, runs + 1)]
         else:
             with ThreadPoolExecutor(max_workers=parallelism) as pool:
-                rows = list(pool.map(inheritable_thread_target(one), range(1, runs + 1)))
+                rows = list(pool.map(inheritable_thread_target(spark)(one), range(1, runs + 1)))
     finally:
         usable.unpersist()
     return spark.createDataFrame(rows, "run int, train_rows bigint, test_rows bigint, rmse double")
@@ -211,7 +211,7 @@ def cross_validate(ratings: DataFrame, spec: dict = CV_GRID, folds: int = 10, se
             fold_scores = [one(t) for t in tasks]
         else:
             with ThreadPoolExecutor(max_workers=parallelism) as pool:
-                fold_scores = list(pool.map(inheritable_thread_target(one), tasks))
+                fold_scores = list(pool.map(inheritable_thread_target(spark)(one), tasks))
         means = []
         for i, _ in enumerate(settings):
             vals = [v for v in fold_scores[i * folds : (i + 1) * folds] if v is not None]
