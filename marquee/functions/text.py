@@ -51,9 +51,16 @@ def overview_tokens(c: Column | str, stop_words: Iterable[str]) -> Column:
 
 def bigrams(tokens: Column | str) -> Column:
     """Adjacent token pairs joined by one space; fewer than two tokens give ``[]``."""
+    # Zipping the array with itself shifted by one keeps ``tokens`` out of the
+    # lambda: Catalyst may inline the token expression, and inside a lambda it
+    # would be recomputed for every element.
     t = _col(tokens)
-    head = F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0)))
-    return F.transform(head, lambda x, i: F.concat(x, F.lit(" "), F.element_at(t, i + 2)))
+    pairs = F.greatest(F.size(t) - 1, F.lit(0))
+    head = F.slice(t, 1, pairs)
+    tail = F.slice(t, 2, pairs)
+    return F.coalesce(
+        F.zip_with(head, tail, lambda a, b: F.concat(a, F.lit(" "), b)), F.array().cast("array<string>")
+    )
 
 
 def contains_flag(c: Column | str, term: str) -> Column:

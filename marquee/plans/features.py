@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.feature import NGram
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -259,7 +260,13 @@ def tokens(movies_df: DataFrame, stop_words: list[str]) -> DataFrame:
 
 
 def overview_bigrams(movies_df: DataFrame, stop_words: list[str]) -> DataFrame:
-    return tokens(movies_df, stop_words).select("tmdbId", bigrams("tokens").alias("bigrams"))
+    """Adjacent token pairs per movie, joined by one space.
+
+    Spark ML's ``NGram`` takes the token column as one input, so the token
+    expression is computed once per row rather than once per pair.
+    """
+    grams = NGram(n=2, inputCol="tokens", outputCol="bigrams")
+    return grams.transform(tokens(movies_df, stop_words)).select("tmdbId", "bigrams")
 
 
 def _bigram_totals(movies_df: DataFrame, stop_words: list[str]) -> DataFrame:
