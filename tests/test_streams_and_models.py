@@ -100,3 +100,23 @@ def test_scored_requests_keep_every_row(spark, small_dir):
     for r in scored:
         cold = r.userId not in known_users or r.movieId not in known_movies
         assert math.isnan(r.prediction) == cold
+
+
+def test_regression_baseline_beats_the_mean_on_held_out_rows(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from marquee.operators.split import split_column
+    from marquee.plans import regression as reg
+
+    table = models.regression_feature_table(spark, small_dir).where(F.col("rating").between(0.5, 5.0))
+    report = models.regression_baseline(spark, small_dir).collect()[0]
+    assert report.train_rows + report.test_rows == table.count()
+    assert report.reg_param in reg.REG_CHOICES
+    side = split_column(["userId", "movieId", F.col("features").cast("string"), "rating"], reg.DEFAULT_SEED, 0.2)
+    rows = [(r._side, r.rating) for r in table.select(side.alias("_side"), "rating").collect()]
+    train = [v for s, v in rows if s == "train"]
+    test = [v for s, v in rows if s == "test"]
+    assert (len(train), len(test)) == (report.train_rows, report.test_rows)
+    mean = sum(train) / len(train)
+    mean_rmse = math.sqrt(sum((v - mean) ** 2 for v in test) / len(test))
+    assert 0 < report.test_rmse < mean_rmse
