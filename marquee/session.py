@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide scratch folder named by ``spark.checkpoint.dir``.
 
     Jobs write their persistent outputs and lineage cuts below it, so every
-    executor can reach them and a lost executor loses nothing.
+    executor can reach them and a lost executor loses nothing. Only a session
+    whose master is this one process may leave it unset; it gets a new folder.
     """
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf:
@@ -20,6 +22,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] == "local":
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
