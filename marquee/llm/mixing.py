@@ -28,7 +28,7 @@ from marquee.session import ensure_checkpoint_dir
 from marquee.tables import read_table
 
 MOST_COPIES = 3
-GROUP = 20_000
+GROUP = 2_000
 WAITING = 12
 KEYS = ("doc_id", "source", "text_key", "size")
 
