@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Most narrow rows that are sent to every executor; longer tables are joined by a shuffle.
@@ -18,18 +18,17 @@ def components(links: DataFrame) -> DataFrame:
     """``node, label`` for every node of ``links`` (columns ``a``, ``b``); the label is the smallest node of its component.
 
     Links are turned towards the smallest neighbour, first from the larger
-    side, then from the smaller, until nothing moves. Each step is a minimum
-    per node and a join, so a node with very many links needs no memory for
-    them, and the number of steps grows with the logarithm of a chain's length.
+    side, then from the smaller, until nothing moves. Each turn is one sort of
+    the links by node, which spills for a node with very many, and the number
+    of steps grows with the logarithm of a chain's length.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    lowest = F.min("b").over(Window.partitionBy("a"))
     before = None
     while True:
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
+        large = both.withColumn("low", F.least(lowest, "a")).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        small = large.withColumn("low", lowest).select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         edges = small.select("e.a", "e.b").where("a <> b").distinct().checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

@@ -2,26 +2,26 @@
 
 A text is the weighted set of its runs of five words: how often a run occurs
 times its inverse document frequency, so that passages many documents share
-count for less. Improved consistent weighted sampling draws 42 samples of each
+count for less. Improved consistent weighted sampling draws 36 samples of each
 set such that two sets agree on a sample with the probability of their
 weighted Jaccard similarity. Texts that agree on all three samples of one of
-14 bands are candidates, and candidates are verified by their exact weighted
+12 bands are candidates, and candidates are verified by their exact weighted
 Jaccard similarity.
 
 Exact copies are one text from the start. Within a band's bucket, texts are
-first compared with three of its members only. What that joins is one class;
-only members of different classes are then compared with each other, so a large
-group of copies costs few comparisons and no link between classes is lost.
+compared with its four most central members, those that share most buckets
+with others, and then, where classes still meet in a bucket, with the four most
+central outside the largest one's. The work grows with the number of texts,
+not of pairs, and a bucket of up to five texts is compared in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -30,19 +30,20 @@ from marquee.llm.hashing import mix, shingles
 from marquee.session import ensure_checkpoint_dir
 from marquee.tables import read_table
 
-BANDS, PER_BAND = 14, 3
-HUBS = 3
-#: Document frequencies are counted by this many hashes of runs, a table of 4 MB whatever the corpus.
-BUCKETS = 1 << 20
+BANDS, PER_BAND = 12, 3
+HUBS = 4
+#: Document frequencies are counted by this many hashes of runs, a table of 1 MB whatever the corpus.
+BUCKETS = 1 << 18
 _FACTORS = mix(np.arange(1, BANDS * PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND = mix(np.arange(1000, 1000 + BANDS * PER_BAND, dtype=np.uint64))
 _rng = np.random.default_rng(11)
 _R = _rng.gamma(2, 1, 1 << 12).astype(np.float32) + np.float32(1e-3)
+_BETA = np.linspace(0, 1, 1 << 12, endpoint=False, dtype=np.float32)
 _LOG_C = np.log(_rng.gamma(2, 1, 1 << 16)).astype(np.float32)
 
 
 def _buckets(runs: np.ndarray) -> np.ndarray:
-    return (runs >> np.uint64(44)).astype(np.int64)
+    return (runs >> np.uint64(46)).astype(np.int64)
 
 
 def run_weights(docs: DataFrame) -> np.ndarray:
@@ -55,7 +56,7 @@ def run_weights(docs: DataFrame) -> np.ndarray:
         held = np.zeros(BUCKETS, np.int32)
         for batch in batches:
             for text in batch["text"]:
-                held[np.unique(_buckets(shingles(text)))] += 1
+                held[_buckets(shingles(text))] += 1  # once for each bucket, however often it is named
         used = np.flatnonzero(held)
         yield pd.DataFrame({"bucket": used.astype(np.int32), "docs": held[used]})
 
@@ -70,18 +71,18 @@ def run_weights(docs: DataFrame) -> np.ndarray:
 def samples(runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The consistent weighted samples of a set: one 64-bit value for each hash function."""
     best, chosen = np.full(len(_FACTORS), np.inf, np.float32), np.zeros(len(_FACTORS), np.uint64)
-    for at in range(0, len(runs), 2048):
-        part = runs[at : at + 2048]
-        draws = part[:, None] * _FACTORS
-        r = _R[draws >> np.uint64(52)]
-        beta = ((draws >> np.uint64(32)).astype(np.uint32) & np.uint32(0xFFFFF)).astype(np.float32) * np.float32(2.0**-20)
-        step = np.floor(np.log(weights[at : at + 2048])[:, None] / r + beta)
-        rank = _LOG_C[(draws >> np.uint64(16)) & np.uint64(0xFFFF)] - r * (step - beta + 1)
-        low = rank.argmin(axis=0)
-        columns = np.arange(len(_FACTORS))
-        better = rank[low, columns] < best
-        best[better] = rank[low, columns][better]
-        chosen[better] = mix(part[low] + step[low, columns].astype(np.int64).astype(np.uint64))[better]
+    hashes, log_weights = np.arange(len(_FACTORS)), np.log(weights)
+    for at in range(0, len(runs), 1024):
+        part = runs[at : at + 1024]
+        draws = _FACTORS[:, None] * part
+        r = _R.take((draws >> np.uint64(52)).view(np.int64), mode="clip")
+        beta = _BETA.take((draws >> np.uint64(36)).view(np.int64) & 0xFFF, mode="clip")
+        step = np.floor(log_weights[at : at + 1024] / r + beta)
+        rank = _LOG_C.take((draws >> np.uint64(16)).view(np.int64) & 0xFFFF, mode="clip") - r * (step - beta + 1)
+        low = rank.argmin(axis=1)
+        better = rank[hashes, low] < best
+        best[better] = rank[hashes, low][better]
+        chosen[better] = mix(part[low] + step[hashes, low].astype(np.int64).astype(np.uint64))[better]
     return chosen
 
 
@@ -146,6 +147,14 @@ def _verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, idf: np.ndarr
     return pairs.join(one, "a").join(other, "b").where(alike("runs_a", "runs_b")).select("a", "b")
 
 
+def _candidates(rows: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Pairs of a bucket's rows with the ``HUBS`` most central of the given hubs in it, if their labels differ."""
+    rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("weight"), "node"))
+    hubs = hubs.withColumn("rank", rank).where(F.col("rank") <= HUBS).select("band", F.col("node").alias("hub"), F.col("label").alias("hub_label"))
+    met = rows.join(hubs, "band").where("label <> hub_label")
+    return met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
     """``doc_id, node, class_id``: every document with its text's hash and the smallest ``doc_id`` of its class."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -154,22 +163,21 @@ def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
     texts = _texts(docs, idf).checkpoint()
 
     members = texts.select("node", F.explode("bands").alias("band"))
-    order = [F.xxhash64("node", F.lit(i)) for i in range(HUBS)]
-    hubs = members.groupBy("band").agg(F.count("*").alias("n"), *(F.min(F.struct(o.alias("o"), "node")).alias(f"hub{i}") for i, o in enumerate(order)))
-    shared = hubs.where("n > 1").select("band", F.explode(F.array_distinct(F.array(*(f"hub{i}.node" for i in range(HUBS))))).alias("hub"))
-    buckets = members.join(hubs.where("n > 1").select("band"), "band").checkpoint()
-    first = buckets.join(shared, "band").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct().checkpoint()
+    buckets = members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band").checkpoint()
+    central = buckets.groupBy("node").agg(F.sum("n").alias("weight"))
+    buckets = buckets.join(central, "node").select("band", "node", "weight").checkpoint()
+    rows = buckets.withColumn("label", F.col("node"))
+    first = _candidates(rows, rows).checkpoint()
     links = _verified(first, texts, docs, idf, least).checkpoint()
     labels = components(links).checkpoint()
 
-    labelled = buckets.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
-    mixed = labelled.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("band")
-    left = labelled.join(mixed, "band").checkpoint()
-    other = left.toDF("band", "other", "other_label")
-    across = left.join(other, "band").where("label < other_label").select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    second = _verified(across.join(first, ["a", "b"], "left_anti").checkpoint(), texts, docs, idf, least).checkpoint()
-    if not second.isEmpty():
-        labels = components(links.unionAll(second)).checkpoint()
+    rows = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    mixed = rows.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.max_by("label", F.struct("weight", "node")).alias("main")).where("x <> y")
+    rows = rows.join(mixed.select("band", "main"), "band").checkpoint()
+    second = _candidates(rows, rows.where("label <> main")).join(first, ["a", "b"], "left_anti").checkpoint()
+    more = _verified(second, texts, docs, idf, least).checkpoint()
+    if not more.isEmpty():
+        labels = components(links.unionAll(more)).checkpoint()
 
     grouped = texts.join(labels, "node", "left").select("node", "first_doc", F.coalesce("label", "node").alias("label"))
     classes = grouped.groupBy("label").agg(F.min("first_doc").alias("class_id"))
