@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DIGITS_ID = r"^[0-9]{1,18}$"
-DIGITS = r"^[0-9]+$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DIGITS_ID = r"^[0-9]{1,18}\z"
+DIGITS = r"^[0-9]+\z"
+
+#: The last second of the year 9999.
+LAST_SECOND = 253_402_300_799
 
 
 def _col(c: Column | str) -> Column:
@@ -30,11 +33,12 @@ def parse_date(c: Column | str) -> Column:
 def rating_time(c: Column | str) -> Column:
     """Parse a feed timestamp: Unix seconds as digits, or ``YYYY-MM-DD HH:MM:SS`` in UTC.
 
-    Anything else, including null, gives null. The result does not depend on
+    Anything else, null and times after the year 9999 included, gives null. The result does not depend on
     the session time zone.
     """
     c = _col(c)
-    seconds = F.when(c.rlike(DIGITS), F.timestamp_seconds(c.try_cast("bigint")))
+    number = c.try_cast("bigint")
+    seconds = F.when(c.rlike(DIGITS) & (number <= LAST_SECOND), F.timestamp_seconds(number))
     text = F.when(
         c.rlike(DATE_TIME),
         F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z")),

@@ -50,6 +50,9 @@ def decode_python_string(quoted: Column) -> Column:
     body = F.regexp_replace(body, r'(?<!\\)((?:\\\\)*+)"', r'$1\\"')
     # \xNN has no JSON form; \u00NN means the same character.
     body = F.regexp_replace(body, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    # Nor has \UNNNNNNNN, for which the character itself is put in.
+    codes = F.array_distinct(F.regexp_extract_all(body, F.lit(r"(?<!\\)(?:\\\\)*+\\U([0-9a-fA-F]{8})"), F.lit(1)))
+    body = F.aggregate(codes, body, lambda text, code: F.replace(text, F.concat(F.lit("\\U"), code), F.decode(F.unhex(code), "UTF-32")))
     decoded = F.from_json(F.concat(F.lit('["'), body, F.lit('"]')), "array<string>", _JSON_OPTIONS)
     return F.element_at(decoded, 1)
 

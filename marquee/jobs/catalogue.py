@@ -195,16 +195,15 @@ ENRICHED_COLUMNS = [
 def enriched_ratings(spark: SparkSession, folder: str) -> tuple[DataFrame, feat.Vocabulary]:
     """Every ratings row with its link ids and all movie features, flags included.
 
-    Two left joins: ratings to links on ``movieId`` (unique in the links), then
-    to the wide features on ``tmdbId`` (unique per movie), so the row count is
-    the ratings row count. Both right sides are per-movie tables; the planner
-    broadcasts them when their measured size allows and shuffles otherwise,
-    and adaptive skew handling splits the blockbuster movie's partition.
+    Links are joined to the features first, so a link without a catalogue movie
+    gives no ids, and the feed is joined once, on ``movieId``, which is unique
+    among the links. The planner broadcasts that per-movie side when its size
+    allows; otherwise adaptive skew handling splits the blockbuster's partition.
     """
     wide, vocab = movie_features(spark, folder)
     links = tables.links(spark, folder).where(F.col("tmdbId").isNotNull()).select("movieId", "imdbId", "tmdbId")
     ratings = tables.ratings(spark, folder)
-    joined = ratings.join(links, "movieId", "left").join(wide.drop("imdb_id", "release_date"), "tmdbId", "left")
+    joined = ratings.join(links.join(wide.drop("imdb_id", "release_date"), "tmdbId"), "movieId", "left")
     flags = [F.col(f"`{n}`") for n in vocab.flag_names()]
     return joined.select(*ENRICHED_COLUMNS, *flags), vocab
 
@@ -219,11 +218,6 @@ def enrich_ratings(spark: SparkSession, folder: str, out: str | None = None) ->
     return written.select(*ENRICHED_COLUMNS)
 
 
-def company_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Per deduplicated movie: its production company names."""
-    return _movies(spark, folder).select("tmdbId", literal_names("production_companies").alias("company_names"))
-
-
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB statements over the input tables (registered as views under their

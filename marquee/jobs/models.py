@@ -80,6 +80,11 @@ def als_cross_validate(spark: SparkSession, folder: str, seed: int = DEFAULT_SEE
     return table
 
 
+def prediction_error_by_activity(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Hold-out error of the rating model by how many ratings the user has given, to show where it is weak."""
+    return rec.error_by_activity(tables.ratings(spark, folder), seed)
+
+
 def als_model_roundtrip(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, path: str | None = None) -> DataFrame:
     """Predictions for every request from the fitted model and from its saved-and-reloaded copy."""
     path = path or f"{job_dir(spark, 'als_model_roundtrip')}/model"
@@ -108,6 +113,12 @@ def recommender_dir(spark: SparkSession, folder: str) -> str:
     return job_dir(spark, "recommender", folder_key(folder))
 
 
+def _state(table: DataFrame, *settings: object) -> str:
+    """A key of a table's rows, whatever their order, and of the settings used with them."""
+    row = table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
+    return folder_key(repr((*row, *settings)))
+
+
 def train_recommender(
     spark: SparkSession,
     folder: str,
@@ -123,10 +134,13 @@ def train_recommender(
     2. The winner's mean RMSE over five independent 80:20 splits (``error_check``).
     3. Refit on all usable rows, save to ``out/model``, report to ``out/report``.
 
-    A finished run (model and report complete) is not repeated.
+    A finished run (model and report complete) is not repeated for the same
+    ratings, seed and grid.
     """
     out = out or recommender_dir(spark, folder)
-    if is_complete(spark, f"{out}/report") and is_complete(spark, f"{out}/model/metadata"):
+    state = _state(tables.ratings(spark, folder), seed, sorted((spec or rec.SEARCH_GRID).items()))
+    finished = is_complete(spark, f"{out}/report") and is_complete(spark, f"{out}/model/metadata")
+    if finished and read_json_report(spark, f"{out}/report").get("trained_on") == state:
         fields = [c.split() for c in REPORT_COLUMNS.split(", ")]
         return spark.read.json(f"{out}/report").select(*[F.col(n).cast(t).alias(n) for n, t in fields])
     ratings = tables.ratings(spark, folder)
@@ -146,7 +160,7 @@ def train_recommender(
         "error_check": sum(errors) / len(errors) if errors else None,
         "min_error_model": float(best["rmse"]),
     }
-    write_json_report(spark, report, f"{out}/report")
+    write_json_report(spark, report | {"trained_on": state}, f"{out}/report")
     names = [c.split()[0] for c in REPORT_COLUMNS.split(", ")]
     return spark.createDataFrame([tuple(report[n] for n in names)], REPORT_COLUMNS)
 
@@ -174,17 +188,19 @@ def train_then_score(spark: SparkSession, folder: str, out: str | None = None) -
     """Train and save the model, then reload it and score the requests.
 
     Steps whose outputs are complete in ``out`` (model, report, predictions)
-    are skipped, so a restarted run resumes after its last finished step.
+    are skipped, so a restarted run resumes after its last finished step. New
+    ratings are trained on, and new requests or a new model scored, again.
     """
     out = out or recommender_dir(spark, folder)
     train_recommender(spark, folder, out=out)
-    if is_complete(spark, f"{out}/predictions") and is_complete(spark, f"{out}/predictions_csv"):
+    requests = _requests(spark, folder)
+    state = _state(requests, read_json_report(spark, f"{out}/report")["trained_on"])
+    written = all(is_complete(spark, f"{out}/{part}") for part in ("predictions", "predictions_csv", "scored"))
+    if written and read_json_report(spark, f"{out}/scored").get("scored") == state:
         return spark.read.parquet(f"{out}/predictions")
-    return score_pairs(spark, f"{out}/model", _requests(spark, folder), out)
-
-
-def training_report(spark: SparkSession, folder: str) -> dict:
-    return read_json_report(spark, f"{recommender_dir(spark, folder)}/report")
+    predictions = score_pairs(spark, f"{out}/model", requests, out)
+    write_json_report(spark, {"scored": state}, f"{out}/scored")
+    return predictions
 
 
 # ---------------------------------------------------------------- content-based regression

@@ -60,6 +60,31 @@ def genre_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stats.genre_rating_stats(tables.ratings(spark, folder), tables.links(spark, folder), movies)
 
 
+def user_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's valid ratings and mean rating per catalogue genre, to seed genre-aware recommendations."""
+    movies = dedupe_catalogue(tables.catalogue(spark, folder))
+    return stats.user_genre_affinity(tables.ratings(spark, folder), tables.links(spark, folder), movies)
+
+
+def movie_rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each movie's mean rating in both halves of the feed's time span, to flag movies whose reception changed."""
+    return stats.movie_rating_drift(tables.ratings(spark, folder))
+
+
+def catalogue_feature_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year, the share of rated movies and of ratings with catalogue features, to watch the links decay."""
+    movies = dedupe_catalogue(tables.catalogue(spark, folder))
+    return stats.catalogue_feature_coverage(tables.ratings(spark, folder), tables.links(spark, folder), movies)
+
+
+def repair_movie_links(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the links table with missing and dead catalogue ids repaired through the external id."""
+    repaired = stats.repair_movie_links(tables.links(spark, folder), dedupe_catalogue(tables.catalogue(spark, folder)))
+    path = f"{out or job_dir(spark, 'repair_movie_links')}/links"
+    write_parquet(repaired, path, mode="overwrite")
+    return spark.read.parquet(path)
+
+
 def decade_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Valid ratings and mean rating per (imputed) release decade of the rated movie."""
     movies = dedupe_catalogue(tables.catalogue(spark, folder))

@@ -28,7 +28,7 @@ from marquee.functions.dates import nearest_decade, parse_date, year_start
 from marquee.functions.text import bigrams, contains_flag, normalize_text, overview_tokens, year_in_text
 from marquee.operators.peers import substring_matches
 from marquee.operators.topk import global_rank, top_k
-from marquee.sources.catalogue import dedupe_catalogue, typed_catalogue
+from marquee.sources.catalogue import dedupe_catalogue
 
 TOP_GENRES = 10
 TOP_BIGRAMS = 13
@@ -130,7 +130,7 @@ def company_peer_mean_year(movies_df: DataFrame) -> DataFrame:
     targets = (
         d.where(F.col("date").isNull())
         .select("tmdbId", F.explode(literal_names("production_companies")).alias("name"))
-        .where(F.col("name").isNotNull() & (F.length("name") > 0))
+        .where(F.col("name").isNotNull())
     )
     per_name = (
         substring_matches(targets.select("name").distinct(), texts, "name", "text")
@@ -401,7 +401,3 @@ def link_catalogue(movies_df: DataFrame, links: DataFrame) -> DataFrame:
     """Every catalogue movie with the ratings-side ids that link to it (or nulls)."""
     good = links.where(F.col("tmdbId").isNotNull()).select("tmdbId", "movieId", "imdbId")
     return movies_df.select("tmdbId").join(good, "tmdbId", "left")
-
-
-def typed_movies(movies_df: DataFrame) -> DataFrame:
-    return typed_catalogue(movies_df)

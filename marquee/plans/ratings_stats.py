@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import month_start
+from marquee.functions.dates import month_start, rating_time, utc_date
 from marquee.functions.literals import literal_names
 from marquee.operators.topk import top_k
 from marquee.sources.ratings import in_range, timed_valid_ratings, usable_ratings, valid_ratings
@@ -104,6 +104,64 @@ def genre_rating_stats(ratings: DataFrame, links: DataFrame, movies_df: DataFram
     )
 
 
+def user_genre_affinity(ratings: DataFrame, links: DataFrame, movies_df: DataFrame) -> DataFrame:
+    """Ratings and mean rating per user and genre; a rating counts once per distinct genre of its movie."""
+    per_pair = valid_ratings(ratings).groupBy("userId", "movieId").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    genres = movies_df.select("tmdbId", F.explode(F.array_distinct(literal_names("genres"))).alias("genre")).where(
+        F.col("genre").isNotNull()
+    )
+    return (
+        per_pair.join(movie_paths(links, movies_df).join(genres, "tmdbId"), "movieId")
+        .groupBy("userId", "genre")
+        .agg(F.sum("n").alias("ratings"), (F.sum("s") / F.sum("n")).alias("mean_rating"))
+    )
+
+
+def movie_rating_drift(ratings: DataFrame) -> DataFrame:
+    """Each movie's ratings before and from the midpoint of the feed's time span."""
+    timed = valid_ratings(ratings).select("movieId", "rating", F.unix_seconds(rating_time("timestamp")).alias("at")).where("at IS NOT NULL")
+    span = timed.agg((F.min("at") + F.max("at")).alias("ends"))
+    late = F.col("at") * 2 >= F.col("ends")
+    return (
+        timed.crossJoin(F.broadcast(span))
+        .groupBy("movieId")
+        .agg(
+            F.count(F.when(~late, 1)).alias("ratings_first"),
+            F.avg(F.when(~late, F.col("rating"))).alias("mean_first"),
+            F.count(F.when(late, 1)).alias("ratings_second"),
+            F.avg(F.when(late, F.col("rating"))).alias("mean_second"),
+        )
+    )
+
+
+def catalogue_feature_coverage(ratings: DataFrame, links: DataFrame, movies_df: DataFrame) -> DataFrame:
+    """Share of the movies and ratings of each year whose movie has catalogue features."""
+    year = F.year(utc_date(rating_time("timestamp"))).alias("year")
+    per_movie = ratings.where("movieId IS NOT NULL").select("movieId", year).where("year IS NOT NULL").groupBy("year", "movieId").count()
+    covered = movie_paths(links, movies_df).select("movieId", F.lit(1).alias("covered")).distinct()
+    has = F.coalesce("covered", F.lit(0))
+    return (
+        per_movie.join(covered, "movieId", "left")
+        .groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("movies"),
+            F.avg(has).alias("movie_share"),
+            F.sum("count").alias("ratings"),
+            (F.sum(has * F.col("count")) / F.sum("count")).alias("rating_share"),
+        )
+    )
+
+
+def repair_movie_links(links: DataFrame, movies_df: DataFrame) -> DataFrame:
+    """Links with a live catalogue id kept, the others repaired through the external id where it leads to a movie."""
+    known = movies_df.select(F.col("tmdbId").alias("live"))
+    number = F.regexp_extract("imdb_id", r"^tt([0-9]{1,18})\z", 1)
+    by_external = movies_df.select("tmdbId", F.when(number != "", number.cast("bigint")).alias("external")).groupBy("external").agg(F.min("tmdbId").alias("found"))
+    joined = links.join(known, F.col("tmdbId") == F.col("live"), "left").join(by_external, F.col("imdbId") == F.col("external"), "left")
+    outcome = F.when(F.col("live").isNotNull(), "kept").when(F.col("found").isNotNull(), "repaired").otherwise("unresolved")
+    return joined.select("movieId", "imdbId", F.coalesce("live", "found").alias("tmdbId"), outcome.alias("outcome"))
+
+
 def decade_rating_stats(ratings: DataFrame, links: DataFrame, movies_df: DataFrame, decades: DataFrame) -> DataFrame:
     """Ratings and mean rating per release decade of the reached catalogue movie."""
     per_movie = valid_ratings(ratings).groupBy("movieId").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
@@ -145,17 +203,18 @@ def unlinked_ratings(ratings: DataFrame, links: DataFrame, movies_df: DataFrame)
 # ---------------------------------------------------------------- sketches
 
 
-def approx_distinct_raters(ratings: DataFrame, lg_k: int = 14) -> DataFrame:
-    """Distinct raters per movie from mergeable HLL sketches.
+def approx_distinct_raters(ratings: DataFrame, error: float = 0.01, exact_up_to: int = 100) -> DataFrame:
+    """Distinct raters per movie, estimated within about ``error``; small counts are exact.
 
-    Small counts stay exact: the sketch keeps exact coupons until it fills,
-    and ``lg_k = 14`` gives about 0.8% relative error beyond that.
+    The sketch keeps a maximum per register, so neither row order nor
+    partitioning changes an estimate. Only the ratings of movies that may have
+    at most ``exact_up_to`` raters are counted exactly.
     """
-    return (
-        valid_ratings(ratings)
-        .groupBy("movieId")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("userId"), lg_k)).alias("raters_estimate"))
-    )
+    valid = valid_ratings(ratings).select("movieId", "userId")
+    estimates = valid.groupBy("movieId").agg(F.approx_count_distinct("userId", error).alias("estimate"))
+    small = estimates.where(F.col("estimate") <= exact_up_to * (1 + 5 * error)).select("movieId")
+    exact = valid.join(small, "movieId", "left_semi").groupBy("movieId").agg(F.count_distinct("userId").alias("exact"))
+    return estimates.join(exact, "movieId", "left").select("movieId", F.coalesce("exact", "estimate").alias("raters_estimate"))
 
 
 QUANTILES = [0.25, 0.5, 0.75, 0.9]

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
@@ -30,6 +30,7 @@ from marquee.sources.ratings import usable_ratings
 from marquee.session import ensure_checkpoint_dir
 
 DEFAULT_SEED = 42
+RATINGS_PER_BLOCK = 200_000
 FACTOR_RANK, FACTOR_ITER, FACTOR_REG = 10, 10, 0.1
 SEARCH_GRID = {"rank": [8, 10, 12, 15], "max_iter": [5, 10, 20], "reg_param": [0.05, 0.1, 0.2, 0.5]}
 CV_GRID = {"rank": [1, 5, 10], "max_iter": [5, 20], "reg_param": [0.05, 0.1, 0.5]}
@@ -74,11 +75,12 @@ def estimator(setting: Setting, seed: int = DEFAULT_SEED, cold_start: str = "nan
 
 def fit(train: DataFrame, setting: Setting = Setting(FACTOR_RANK, FACTOR_ITER, FACTOR_REG), seed: int = DEFAULT_SEED, blocks: int | None = None) -> ALSModel:
     ensure_checkpoint_dir(train.sparkSession)
-    return estimator(setting, seed, blocks=blocks or _default_blocks(train.sparkSession)).fit(train)
+    return estimator(setting, seed, blocks=blocks or rating_blocks(train)).fit(train)
 
 
-def _default_blocks(spark: SparkSession) -> int:
-    return max(1, min(int(spark.sparkContext.defaultParallelism), 64))
+def rating_blocks(train: DataFrame) -> int:
+    """Blocks of users and of movies, by the number of ratings alone: the factors depend on it, so the cluster must not."""
+    return max(1, -(-train.count() // RATINGS_PER_BLOCK))
 
 
 def factors(model: ALSModel) -> DataFrame:
@@ -119,8 +121,31 @@ def holdout_report(predictions: DataFrame) -> DataFrame:
     )
 
 
+def error_by_activity(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Hold-out error per bucket of users by their number of usable ratings."""
+    n = F.col("n")
+    bucket = F.when(n <= 5, "1-5").when(n <= 20, "6-20").when(n <= 100, "21-100").otherwise("over 100")
+    users = training_rows(ratings).groupBy("userId").agg(F.count(F.lit(1)).alias("n")).select("userId", bucket.alias("bucket"))
+    ok = finite(F.col("prediction"))
+    per_user = (
+        holdout_predictions(ratings, seed)
+        .groupBy("userId")
+        .agg(F.count(F.when(ok, 1)).alias("scored"), F.count(F.when(~ok, 1)).alias("cold"), F.sum(F.when(ok, F.pow(F.col("prediction") - F.col("rating"), 2))).alias("squares"))
+    )
+    return (
+        users.join(per_user, "userId", "left")
+        .groupBy("bucket")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.coalesce(F.sum("scored"), F.lit(0)).alias("scored_rows"),
+            F.coalesce(F.sum("cold"), F.lit(0)).alias("cold_rows"),
+            F.sqrt(F.sum("squares") / F.nullif(F.sum("scored"), F.lit(0))).alias("rmse"),
+        )
+    )
+
+
 def _score_settings(train: DataFrame, test: DataFrame, settings: Sequence[Setting], seed: int, parallelism: int, cold_start: str = "nan") -> list[float]:
-    blocks = _default_blocks(train.sparkSession)
+    blocks = rating_blocks(train)
 
     def one(s: Setting) -> float:
         model = estimator(s, seed, cold_start=cold_start, blocks=blocks).fit(train)
@@ -164,7 +189,7 @@ def repeated_holdout(ratings: DataFrame, setting: Setting = Setting(15, 20, 0.05
     spark = ratings.sparkSession
     ensure_checkpoint_dir(spark)
     usable = training_rows(ratings).persist()
-    blocks = _default_blocks(spark)
+    blocks = rating_blocks(usable)
 
     def one(run: int):
         tagged = usable.withColumn("split", split_column(["userId", "movieId"], seed + run, test_fraction))
@@ -198,7 +223,7 @@ def cross_validate(ratings: DataFrame, spec: dict = CV_GRID, folds: int = 10, se
     outer = tagged.where("split = 'train'").drop("split").withColumn("fold", fold_column(["userId", "movieId"], seed + 1, folds)).persist()
     held = tagged.where("split = 'test'").drop("split")
     settings = grid(spec)
-    blocks = _default_blocks(spark)
+    blocks = rating_blocks(outer)
     tasks = [(s, f) for s in settings for f in range(folds)]
 
     def one(task):
