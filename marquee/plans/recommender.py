@@ -30,7 +30,7 @@ from marquee.sources.ratings import usable_ratings
 from marquee.session import ensure_checkpoint_dir
 
 DEFAULT_SEED = 42
-RATINGS_PER_BLOCK = 200_000
+RATINGS_PER_BLOCK, LEAST_BLOCKS = 200_000, 8
 FACTOR_RANK, FACTOR_ITER, FACTOR_REG = 10, 10, 0.1
 SEARCH_GRID = {"rank": [8, 10, 12, 15], "max_iter": [5, 10, 20], "reg_param": [0.05, 0.1, 0.2, 0.5]}
 CV_GRID = {"rank": [1, 5, 10], "max_iter": [5, 20], "reg_param": [0.05, 0.1, 0.5]}
@@ -80,7 +80,7 @@ def fit(train: DataFrame, setting: Setting = Setting(FACTOR_RANK, FACTOR_ITER, F
 
 def rating_blocks(train: DataFrame) -> int:
     """Blocks of users and of movies, by the number of ratings alone: the factors depend on it, so the cluster must not."""
-    return max(1, -(-train.count() // RATINGS_PER_BLOCK))
+    return max(LEAST_BLOCKS, -(-train.count() // RATINGS_PER_BLOCK))
 
 
 def factors(model: ALSModel) -> DataFrame:
