@@ -77,3 +77,8 @@ def year_in_text(cols: Iterable[Column | str], lo: int = 1930, hi: int = 2017) -
     text = F.concat_ws("\n", *[_col(c) for c in cols])
     years = F.sequence(F.lit(lo), F.lit(hi))
     return F.array_min(F.filter(years, lambda y: F.instr(text, y.cast("string")) > 0))
+
+
+def named(column: str) -> Column:
+    """The column of exactly this name, whatever characters are in it."""
+    return F.col("`" + column.replace("`", "``") + "`")

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import tables
-from marquee.functions.literals import literal_names
+from marquee.functions.text import named
 from marquee.plans import features as feat
-from marquee.session import job_dir
+from marquee.session import ensure_checkpoint_dir, job_dir
 from marquee.sources.catalogue import (
     dedupe_catalogue as dedupe_lines,
     duplicate_ids,
@@ -95,7 +95,7 @@ def encode_language(spark: SparkSession, folder: str) -> DataFrame:
 def impute_encode_status(spark: SparkSession, folder: str) -> DataFrame:
     """Missing statuses filled with the most common one, then coded in sorted order."""
     movies = _movies(spark, folder)
-    return feat.impute_encode_status(movies, *feat.fit_status(movies))
+    return feat.impute_encode_status(movies, feat.status_mode(movies))
 
 
 def overview_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,9 +152,27 @@ def ingest_movie_catalogue(spark: SparkSession, folder: str, out: str | None = N
 # ---------------------------------------------------------------- features and enrichment
 
 
+#: Catalogue columns that the features are made from.
+FEATURE_SOURCES = [
+    "tmdbId",
+    "imdb_id",
+    "title",
+    "overview",
+    "genres",
+    "production_companies",
+    "original_language",
+    "status",
+    "release_date",
+    "popularity",
+    "vote_average",
+    "vote_count",
+]
+
+
 def movie_features(spark: SparkSession, folder: str) -> tuple[DataFrame, feat.Vocabulary]:
-    """The wide feature table and the vocabulary fitted on the same catalogue."""
-    movies = _movies(spark, folder)
+    """The wide feature table and the vocabulary fitted on the same catalogue, which is read and deduplicated once."""
+    ensure_checkpoint_dir(spark)
+    movies = _movies(spark, folder).select(*FEATURE_SOURCES).checkpoint()
     vocab = feat.fit_vocabulary(movies, tables.stop_words(spark, folder))
     return feat.build_features(movies, vocab), vocab
 
@@ -204,8 +222,7 @@ def enriched_ratings(spark: SparkSession, folder: str) -> tuple[DataFrame, feat.
     links = tables.links(spark, folder).where(F.col("tmdbId").isNotNull()).select("movieId", "imdbId", "tmdbId")
     ratings = tables.ratings(spark, folder)
     joined = ratings.join(links.join(wide.drop("imdb_id", "release_date"), "tmdbId"), "movieId", "left")
-    flags = [F.col(f"`{n}`") for n in vocab.flag_names()]
-    return joined.select(*ENRICHED_COLUMNS, *flags), vocab
+    return joined.select(*ENRICHED_COLUMNS, *map(named, vocab.flag_columns())), vocab
 
 
 def enrich_ratings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

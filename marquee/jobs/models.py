@@ -209,7 +209,7 @@ def train_then_score(spark: SparkSession, folder: str, out: str | None = None) -
 def regression_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rated rows of the enriched ratings with every feature packed into one float array."""
     enriched, vocab = enriched_ratings(spark, folder)
-    return reg.feature_table(enriched, vocab.flag_names())
+    return reg.feature_table(enriched, vocab.flag_columns())
 
 
 def linear_fit_coefficients(spark: SparkSession, folder: str, reg_param: float = 0.1) -> DataFrame:

@@ -58,14 +58,11 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     ordered = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     ordered = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
     ordered = ordered.checkpoint(eager=True)
-    sizes = {r["_pid"]: r["n"] for r in ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, total = {}, 0
-    for pid in sorted(sizes):
-        offsets[pid] = total
-        total += sizes[pid]
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]) if offsets else None
-    if offset_map is None:
-        return ordered.drop("_pid", "_pos").withColumn(rank_col, F.lit(None).cast("bigint"))
+    offsets, total = [], 0
+    for pid, n in sorted(ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()):
+        offsets.append((pid, total))
+        total += n
+    before = F.broadcast(spark.createDataFrame(offsets, "_pid int, _before bigint"))
     local = F.col("_pos") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    rank = (offset_map[F.col("_pid")] + local + 1).cast("int")
-    return ordered.withColumn(rank_col, rank).drop("_pid", "_pos")
+    ranked = ordered.join(before, "_pid").withColumn(rank_col, (F.col("_before") + local + 1).cast("int"))
+    return ranked.drop("_pid", "_pos", "_before")

@@ -1,7 +1,6 @@
 """Catalogue jobs: from the raw export to one numeric feature set per movie.
 
-Every job starts from :func:`movies`, the deduplicated catalogue (earliest
-line per usable id). The pieces are:
+Every job starts from the deduplicated catalogue (earliest line per usable id). The pieces are:
 
 * counts and vocabularies: genres, languages, statuses, overview bigrams;
 * release-date imputation by four fallback rules (latest year for planned
@@ -25,22 +24,15 @@ from pyspark.sql import functions as F
 
 from marquee.functions.literals import literal_names, record_count
 from marquee.functions.dates import nearest_decade, parse_date, year_start
-from marquee.functions.text import bigrams, contains_flag, normalize_text, overview_tokens, year_in_text
+from marquee.functions.text import contains_flag, named, normalize_text, overview_tokens, year_in_text
 from marquee.operators.peers import substring_matches
 from marquee.operators.topk import global_rank, top_k
-from marquee.sources.catalogue import dedupe_catalogue
 
 TOP_GENRES = 10
 TOP_BIGRAMS = 13
 TOP_LANGUAGES = 20
 OTHER_LANGUAGE = "other"
 YEAR_RANGE = (1930, 2017)
-MAX_CODES = 100_000
-
-
-def movies(catalogue: DataFrame) -> DataFrame:
-    """The deduplicated catalogue with raw columns plus ``tmdbId``."""
-    return dedupe_catalogue(catalogue)
 
 
 def dated(movies_df: DataFrame) -> DataFrame:
@@ -202,8 +194,6 @@ def language_top_counts(movies_df: DataFrame, k: int = TOP_LANGUAGES) -> DataFra
 
 
 def _codes(values: list[str]) -> dict[str, int]:
-    if len(values) > MAX_CODES:
-        raise ValueError(f"{len(values)} distinct values is too many to code as a vocabulary")
     return {v: i for i, v in enumerate(sorted(values))}
 
 
@@ -223,7 +213,7 @@ def language_bucket(top: list[str]) -> F.Column:
 def fit_languages(movies_df: DataFrame, k: int = TOP_LANGUAGES) -> tuple[list[str], dict[str, int]]:
     """The top-``k`` languages and the sorted codes of the buckets they leave (``other`` included)."""
     languages = [r.original_language for r in language_top_counts(movies_df, k).collect()]
-    buckets = movies_df.select(language_bucket(languages).alias("b")).distinct().limit(MAX_CODES + 1).collect()
+    buckets = movies_df.select(language_bucket(languages).alias("b")).distinct().collect()
     return languages, _codes([r.b for r in buckets])
 
 
@@ -238,18 +228,23 @@ def status_filled(mode: str | None) -> F.Column:
     return F.coalesce(F.col("status"), F.lit(mode).cast("string"))
 
 
-def fit_status(movies_df: DataFrame) -> tuple[str | None, dict[str, int]]:
-    """The most common status (ties to the smaller value) and the sorted codes of the filled statuses."""
+def status_mode(movies_df: DataFrame) -> str | None:
+    """The most common status; ties go to the smaller value."""
     statuses = movies_df.where(F.col("status").isNotNull()).groupBy("status").agg(F.count(F.lit(1)).alias("n"))
     mode_row = statuses.orderBy(F.col("n").desc(), F.col("status").asc()).limit(1).collect()
-    mode = mode_row[0].status if mode_row else None
-    filled = movies_df.select(status_filled(mode).alias("s")).where("s IS NOT NULL").distinct().limit(MAX_CODES + 1).collect()
-    return mode, _codes([r.s for r in filled])
+    return mode_row[0].status if mode_row else None
+
 
+def impute_encode_status(movies_df: DataFrame, mode: str | None) -> DataFrame:
+    """``tmdbId, status_filled, status``: the filled status and its place among all of them in sorted order.
 
-def impute_encode_status(movies_df: DataFrame, mode: str | None, codes: dict[str, int]) -> DataFrame:
-    filled = status_filled(mode)
-    return movies_df.select("tmdbId", filled.alias("status_filled"), _code_column(filled, codes).alias("status"))
+    The codes are a table of their own that the movies are joined to, so any
+    number of distinct statuses can be coded.
+    """
+    filled = movies_df.select("tmdbId", status_filled(mode).alias("status_filled"))
+    distinct = filled.where("status_filled IS NOT NULL").select("status_filled").distinct()
+    codes = global_rank(distinct, [F.col("status_filled").asc()]).select("status_filled", (F.col("rank") - 1).alias("status"))
+    return filled.join(codes, "status_filled", "left").select("tmdbId", "status_filled", "status")
 
 
 # ---------------------------------------------------------------- overview text
@@ -314,6 +309,11 @@ def company_movie_counts(movies_df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- vocabulary and wide table
 
 
+BASE_FEATURES = ["popularity", "vote_average", "vote_count", "status", "original_language_enc", "year"]
+#: Columns that share a table with the flags.
+RESERVED_COLUMNS = ["userId", "movieId", "rating", "timestamp", "tmdbId", "imdbId", "imdb_id", "release_date", *BASE_FEATURES]
+
+
 @dataclass
 class Vocabulary:
     """Everything fitted on one catalogue that shapes the feature table."""
@@ -323,7 +323,6 @@ class Vocabulary:
     languages: list[str]
     language_codes: dict[str, int]
     status_mode: str | None
-    status_codes: dict[str, int]
     mean_year: float | None
     max_year: int | None
 
@@ -337,29 +336,36 @@ class Vocabulary:
     def flag_names(self) -> list[str]:
         return list(self.genres) + [bigram_feature_name(b) for b in self.bigrams]
 
+    def flag_columns(self) -> list[str]:
+        """The flags' column names: numbered where a name differs from another column's in letter case at most."""
+        taken, out = {c.lower() for c in RESERVED_COLUMNS}, []
+        for name in self.flag_names():
+            column, n = name, 1
+            while column.lower() in taken:
+                n += 1
+                column = f"{name}_{n}"
+            taken.add(column.lower())
+            out.append(column)
+        return out
+
 
 def fit_vocabulary(movies_df: DataFrame, stop_words: list[str]) -> Vocabulary:
     """Fit the genre, bigram, language and status vocabularies and the year statistics."""
     genres = top_genres(movies_df)
     bigram_vocab = top_bigrams(movies_df, stop_words)
     languages, language_codes = fit_languages(movies_df)
-    mode, status_codes = fit_status(movies_df)
     stats = release_year_stats(movies_df).first()
     return Vocabulary(
         genres=genres,
         bigrams=bigram_vocab,
         languages=languages,
         language_codes=language_codes,
-        status_mode=mode,
-        status_codes=status_codes,
+        status_mode=status_mode(movies_df),
         mean_year=None if stats.mean_year is None else float(stats.mean_year),
         max_year=None if stats.max_year is None else int(stats.max_year),
     )
 
 
-BASE_FEATURES = ["popularity", "vote_average", "vote_count", "status", "original_language_enc", "year"]
-
-
 def build_features(movies_df: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Wide feature table, one row per movie.
 
@@ -369,7 +375,6 @@ def build_features(movies_df: DataFrame, vocab: Vocabulary) -> DataFrame:
     """
     imputed = impute_release_dates(movies_df, {"mean_year": vocab.mean_year, "max_year": vocab.max_year})
     lang = language_bucket(vocab.languages)
-    status = status_filled(vocab.status_mode)
     norm_overview = normalize_text("overview")
     cols = [
         "tmdbId",
@@ -377,21 +382,20 @@ def build_features(movies_df: DataFrame, vocab: Vocabulary) -> DataFrame:
         F.coalesce(F.col("popularity"), F.lit(0.0)).alias("popularity"),
         F.coalesce(F.col("vote_average"), F.lit(0.0)).alias("vote_average"),
         F.coalesce(F.col("vote_count"), F.lit(0.0)).alias("vote_count"),
-        F.coalesce(_code_column(status, vocab.status_codes), F.lit(0)).alias("status"),
         F.coalesce(_code_column(lang, vocab.language_codes), F.lit(0)).alias("original_language_enc"),
     ]
-    cols += [contains_flag(F.col("genres"), g).alias(g) for g in vocab.genres]
-    cols += [contains_flag(norm_overview, b).alias(bigram_feature_name(b)) for b in vocab.bigrams]
-    wide = movies_df.select(*cols).join(imputed.select("tmdbId", "release_date"), "tmdbId")
+    flags = [contains_flag(F.col("genres"), g) for g in vocab.genres] + [contains_flag(norm_overview, b) for b in vocab.bigrams]
+    cols += [flag.alias(name) for flag, name in zip(flags, vocab.flag_columns())]
+    statuses = impute_encode_status(movies_df, vocab.status_mode).select("tmdbId", F.coalesce("status", F.lit(0)).alias("status"))
+    wide = movies_df.select(*cols).join(imputed.select("tmdbId", "release_date"), "tmdbId").join(statuses, "tmdbId")
     wide = wide.withColumn("year", F.coalesce(nearest_decade(F.year("release_date")), F.lit(0)))
-    flags = [F.col(f"`{n}`") for n in vocab.flag_names()]
-    return wide.select("tmdbId", "imdb_id", "release_date", *[F.col(c) for c in BASE_FEATURES], *flags)
+    return wide.select("tmdbId", "imdb_id", "release_date", *BASE_FEATURES, *map(named, vocab.flag_columns()))
 
 
 def features_long(wide: DataFrame, vocab: Vocabulary) -> DataFrame:
     """``(tmdbId, feature, value)`` from the wide table."""
-    names = BASE_FEATURES + vocab.flag_names()
-    pairs = F.array(*[F.struct(F.lit(n).alias("k"), F.col(f"`{n}`").cast("double").alias("v")) for n in names])
+    names = zip(BASE_FEATURES + vocab.flag_names(), BASE_FEATURES + vocab.flag_columns())
+    pairs = F.array(*[F.struct(F.lit(n).alias("k"), named(c).cast("double").alias("v")) for n, c in names])
     return wide.select("tmdbId", F.explode(pairs).alias("x")).select(
         "tmdbId", F.col("x.k").alias("feature"), F.col("x.v").alias("value")
     )

@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from marquee.functions.dates import DIGITS_ID, ISO_DATE, catalogue_id, parse_date
 from marquee.functions.literals import is_list_literal, literal_names
 from marquee.operators.dedupe import keep_first
+from marquee.sources.typed import read_typed
 
 _TEXT = (
     "adult belongs_to_collection genres homepage id imdb_id original_language original_title overview "
@@ -51,19 +52,8 @@ TYPED_COLUMNS = [
 
 
 def read_catalogue(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the export with the declared schema.
-
-    A CSV export is read in multi-line mode, since overviews may hold quoted
-    newlines; Parquet columns are selected by name and cast to the schema.
-    """
-    if fmt == "csv":
-        return (
-            spark.read.schema(CATALOGUE_SCHEMA)
-            .options(header="true", escape='"', multiLine="true")
-            .csv(path)
-        )
-    df = spark.read.format(fmt).load(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CATALOGUE_SCHEMA.fields])
+    """Read the export with the declared schema; in CSV, overviews may hold quoted line breaks."""
+    return read_typed(spark, path, fmt, CATALOGUE_SCHEMA, multiline=True)
 
 
 def with_tmdb_id(df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -23,6 +23,7 @@ RATINGS_SCHEMA = StructType(
     ]
 )
 PAIRS_SCHEMA = StructType([StructField("userId", LongType(), True), StructField("movieId", LongType(), True)])
+LINKS_SCHEMA = StructType([StructField(c, LongType(), True) for c in ("movieId", "imdbId", "tmdbId")])
 
 MIN_RATING = 0.5
 MAX_RATING = 5.0
@@ -31,14 +32,6 @@ MAX_RATING = 5.0
 CHECK_ORDER = ("null_movie", "null_rating", "rating_range", "bad_timestamp")
 
 
-def read_ratings(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read the feed with the declared schema (Parquet, or headed CSV)."""
-    reader = spark.read.schema(RATINGS_SCHEMA)
-    if fmt == "csv":
-        return reader.option("header", True).option("escape", '"').csv(path)
-    return reader.format(fmt).load(path)
-
-
 def in_range(rating: Column) -> Column:
     return rating.between(MIN_RATING, MAX_RATING)
 
@@ -71,7 +64,7 @@ def classify(df: DataFrame) -> DataFrame:
 
 def clean_ratings(df: DataFrame) -> DataFrame:
     """Clean rows with their parsed time; repeats are kept."""
-    return classify(df).where(F.col("reason").isNull()).select("userId", "movieId", "rating", "rated_at")
+    return classify(valid_ratings(df)).where(F.col("reason").isNull()).select("userId", "movieId", "rating", "rated_at")
 
 
 def quarantined_ratings(df: DataFrame) -> DataFrame:

@@ -33,13 +33,6 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema=None, multiline: bool = False) -> DataFrame:
-    """Read a headed CSV written by :func:`write_csv` (or a compatible export)."""
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multiline)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
 def write_json_report(spark: SparkSession, report: dict, path: str, mode: str = "overwrite") -> str:
     """Write a one-row report as JSON through Spark, so it lands on shared storage."""
     df = spark.createDataFrame([report])
@@ -60,14 +53,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    return exists(spark, path + "/_SUCCESS")
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     jvm = spark.sparkContext._jvm

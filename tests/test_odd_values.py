@@ -10,8 +10,9 @@ from marquee.functions.dates import catalogue_id, parse_date, rating_time
 from marquee.functions.literals import literal_names
 from marquee.jobs import catalogue, models, ratings
 from marquee.operators.peers import substring_matches
-from marquee.plans import ratings_stats, recommender, similarity_jobs
+from marquee.plans import features, ratings_stats, recommender, similarity_jobs
 from marquee.sources.catalogue import dedupe_catalogue
+from marquee.sources.sinks import write_csv
 
 
 def _one(spark, value, column):
@@ -97,3 +98,32 @@ def test_error_by_activity_adds_up(spark, small_dir):
     assert sum(r.users for r in rows) == recommender.training_rows(feed).select("userId").distinct().count()
     squares = sum(r.rmse**2 * r.scored_rows for r in rows if r.scored_rows)
     assert (squares / whole.scored_rows) ** 0.5 == pytest.approx(whole.rmse, rel=1e-6)
+
+
+def test_jobs_read_csv_like_parquet(spark, table_dirs, tmp_path):
+    folder = table_dirs[-1]
+    for name in ("movie_ratings", "movie_links", "movie_catalogue", "stop_words"):
+        table = spark.read.parquet(f"{folder}/{name}.parquet")
+        write_csv(table.select(*reversed(table.columns)), f"{tmp_path}/{name}.csv")
+    for read in (tables.ratings, tables.links, tables.catalogue):
+        a, b = read(spark, folder).replace("", None), read(spark, str(tmp_path))
+        assert a.schema.simpleString() == b.schema.simpleString()
+        assert a.exceptAll(b).count() == b.exceptAll(a).count() == 0
+    enriched = [catalogue.enriched_ratings(spark, f)[0] for f in (folder, str(tmp_path))]
+    assert enriched[0].exceptAll(enriched[1]).count() == 0 and enriched[0].count() == enriched[1].count()
+
+
+def test_genres_named_like_other_columns(spark):
+    # Catalogue rows made up for the test: genre names that differ in case only, or match a feature's name.
+    names = ["Drama", "drama", "Status", "a`b"]
+    rows = [(i, f"[{{'id': 1, 'name': '{n}'}}]", f"state {i}") for i, n in enumerate(names)]
+    movies = spark.createDataFrame(rows, "tmdbId long, genres string, status string")
+    for column in ("imdb_id", "title", "overview", "production_companies", "original_language", "release_date"):
+        movies = movies.withColumn(column, F.lit(None).cast("string"))
+    movies = movies.withColumns({c: F.lit(1.0) for c in ("popularity", "vote_average", "vote_count")})
+    vocab = features.fit_vocabulary(movies, [])
+    wide = features.build_features(movies, vocab)
+    assert len({c.lower() for c in wide.columns}) == len(wide.columns)
+    flags = {(r.tmdbId, r.feature) for r in features.features_long(wide, vocab).where("value = 1").collect() if r.feature in names}
+    assert flags == set(enumerate(names))
+    assert {r.tmdbId: r.status for r in wide.collect()} == {i: i for i in range(4)}
