@@ -91,10 +91,13 @@ def factors(model: ALSModel) -> DataFrame:
 
 
 def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
-    """Add ``prediction`` (float) to every row; NaN for a null, unseen or cold id."""
-    has_ids = F.col("userId").isNotNull() & F.col("movieId").isNotNull()
-    scored = model.transform(pairs.where(has_ids)).withColumn("prediction", F.col("prediction").cast("float"))
-    missing = pairs.where(~has_ids).withColumn("prediction", F.lit(float("nan")).cast("float"))
+    """Add ``prediction`` (float) to every row; NaN for a null, unseen or cold id.
+
+    MLlib's factors have 32-bit ids, so a longer id is an unseen one.
+    """
+    known = F.coalesce(F.col("userId").try_cast("int").isNotNull() & F.col("movieId").try_cast("int").isNotNull(), F.lit(False))
+    scored = model.transform(pairs.where(known)).withColumn("prediction", F.col("prediction").cast("float"))
+    missing = pairs.where(~known).withColumn("prediction", F.lit(float("nan")).cast("float"))
     return scored.unionByName(missing)
 
 

@@ -127,3 +127,11 @@ def test_genres_named_like_other_columns(spark):
     flags = {(r.tmdbId, r.feature) for r in features.features_long(wide, vocab).where("value = 1").collect() if r.feature in names}
     assert flags == set(enumerate(names))
     assert {r.tmdbId: r.status for r in wide.collect()} == {i: i for i in range(4)}
+
+
+def test_requests_with_long_or_missing_ids_get_no_prediction(spark):
+    rated = spark.createDataFrame([(u, m, float(1 + (u + m) % 5)) for u in range(6) for m in range(6)], "userId long, movieId long, rating double")
+    model = recommender.fit(rated, recommender.Setting(2, 2, 0.1))
+    pairs = spark.createDataFrame([(1, 2), (3_000_000_000, 2), (1, -3_000_000_000), (None, 1), (1, 99)], "userId long, movieId long")
+    found = [(r.userId, r.movieId) for r in recommender.predict(model, pairs).collect() if r.prediction == r.prediction]
+    assert found == [(1, 2)]
