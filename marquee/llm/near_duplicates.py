@@ -9,10 +9,11 @@ weighted Jaccard similarity. Texts that agree on all three samples of one of
 Jaccard similarity.
 
 Exact copies are one text from the start. Within a band's bucket, texts are
-compared with its four most central members, those that share most buckets
-with others, and then, where classes still meet in a bucket, with the four most
-central outside the largest one's. The work grows with the number of texts,
-not of pairs, and a bucket of up to five texts is compared in full.
+first compared with its four most central members, those that share most
+buckets with others, which compares a bucket of up to five texts in full. Where
+classes still meet in a larger bucket, its texts are joined by their rarest
+runs: two similar texts must share one of them, so no similar pair is lost and
+few others are compared.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from marquee.tables import read_table
 
 BANDS, PER_BAND = 12, 3
 HUBS = 4
+#: Texts with one rare run in common are compared in parts of this many.
+TOGETHER = 1000
 #: Document frequencies are counted by this many hashes of runs, a table of 1 MB whatever the corpus.
 BUCKETS = 1 << 18
 _FACTORS = mix(np.arange(1, BANDS * PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
@@ -119,42 +122,85 @@ def _texts(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     return signed.groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.max("bands").alias("bands"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
-    """Those of the pairs (``a``, ``b``) of texts whose weighted similarity is at least ``least``."""
+def _weigh(packed: bytes, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    runs, times = np.unique(np.frombuffer(packed, np.uint64), return_counts=True)
+    return runs, times.astype(np.float32) * idf[_buckets(runs)]
+
+
+def _packed(nodes: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node, runs``: the sorted runs of each of the distinct ``nodes``."""
 
     @F.pandas_udf(BinaryType())
     def pack(values: pd.Series) -> pd.Series:
         return pd.Series([np.sort(shingles(t)).tobytes() for t in values], dtype=object)
 
-    @F.pandas_udf("boolean")
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        def weigh(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-            runs, times = np.unique(np.frombuffer(packed, np.uint64), return_counts=True)
-            return runs, times.astype(np.float32) * idf[_buckets(runs)]
-
-        return pd.Series([weighted_jaccard(weigh(x), weigh(y)) >= least for x, y in zip(a, b)], dtype=bool)
-
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = texts.join(nodes, "node").select(F.col("node").alias("wanted"), "first_doc").checkpoint()
-    packed = (
+    return (
         docs.join(broadcast_if_small(wanted), F.col("doc_id").eqNullSafe(F.col("first_doc")))
         .where(_text_key() == F.col("wanted"))
         .select(F.col("wanted").alias("node"), pack("text").alias("runs"))
         .dropDuplicates(["node"])
         .checkpoint()
     )
+
+
+def _verified(pairs: DataFrame, packed: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+    """Those of the pairs (``a``, ``b``) of packed texts whose weighted similarity is at least ``least``."""
+
+    @F.pandas_udf("boolean")
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([weighted_jaccard(_weigh(x, idf), _weigh(y, idf)) >= least for x, y in zip(a, b)], dtype=bool)
+
     one, other = packed.toDF("a", "runs_a"), packed.toDF("b", "runs_b")
     return pairs.join(one, "a").join(other, "b").where(alike("runs_a", "runs_b")).select("a", "b")
 
 
-def _candidates(rows: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Pairs of a bucket's rows with the ``HUBS`` most central of the given hubs in it, if their labels differ."""
+def _hub_pairs(buckets: DataFrame) -> DataFrame:
+    """Pairs of each bucket's texts with the ``HUBS`` most central of them."""
     rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("weight"), "node"))
-    hubs = hubs.withColumn("rank", rank).where(F.col("rank") <= HUBS).select("band", F.col("node").alias("hub"), F.col("label").alias("hub_label"))
-    met = rows.join(hubs, "band").where("label <> hub_label")
+    hubs = buckets.withColumn("rank", rank).where(F.col("rank") <= HUBS).select("band", F.col("node").alias("hub"))
+    met = buckets.join(hubs, "band").where("node <> hub")
     return met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
 
+def _rare_run_pairs(labelled: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+    """Pairs of differently labelled texts (``node, label, runs``) that can be similar; no similar pair is missing.
+
+    With the runs of all texts in one order, rarest first, what two texts share
+    lies behind their first common run. A pair is therefore taken only at a run
+    from which on both still have the weight that similar texts of their sizes
+    must share, and only the first runs of a text can be such a run.
+    """
+    share = least / (1 + least) * (1 - 1e-5)  # of both weights together; less a margin for rounding
+
+    def first_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out, held = [], 0
+            for node, label, packed in batch.itertuples(index=False):
+                runs, weights = _weigh(packed, idf)
+                order = np.lexsort((runs, -idf[_buckets(runs)]))
+                weights = weights[order].astype(float)
+                left = weights[::-1].cumsum()[::-1]
+                first = left >= least * (1 - 1e-5) * left[0]
+                out.append(pd.DataFrame({"node": node, "label": label, "total": left[0], "run": runs[order][first].view(np.int64), "rest": left[first]}))
+                held += len(out[-1])
+                if held > 100_000:
+                    yield pd.concat(out)
+                    out, held = [], 0
+            if out:
+                yield pd.concat(out)
+
+    firsts = labelled.select("node", "label", "runs").mapInPandas(first_runs, "node binary, label binary, total double, run long, rest double").checkpoint()
+    shared = firsts.groupBy("run").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.ceil(F.count("*") / TOGETHER).cast("int").alias("parts")).where("x <> y")
+    firsts = firsts.join(shared.select("run", "parts"), "run")
+    large = firsts.withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    small = firsts.where(F.col("rest") >= 2 * share * F.col("total")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    x, y = large.alias("x"), small.alias("y")
+    enough = F.least("x.rest", "y.rest") >= share * (F.col("x.total") + F.col("y.total"))
+    met = x.join(y, (F.col("x.run") == F.col("y.run")) & (F.col("x.part") == F.col("y.part")) & F.expr("x.label <> y.label AND x.total >= y.total") & enough)
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
     """``doc_id, node, class_id``: every document with its text's hash and the smallest ``doc_id`` of its class."""
     ensure_checkpoint_dir(docs.sparkSession)
@@ -165,19 +211,21 @@ def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
     members = texts.select("node", F.explode("bands").alias("band"))
     buckets = members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band").checkpoint()
     central = buckets.groupBy("node").agg(F.sum("n").alias("weight"))
-    buckets = buckets.join(central, "node").select("band", "node", "weight").checkpoint()
-    rows = buckets.withColumn("label", F.col("node"))
-    first = _candidates(rows, rows).checkpoint()
-    links = _verified(first, texts, docs, idf, least).checkpoint()
+    buckets = buckets.join(central, "node").select("band", "node", "n", "weight").checkpoint()
+    near_hubs = _hub_pairs(buckets).checkpoint()
+    met = near_hubs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = _verified(near_hubs, _packed(met, texts, docs), idf, least).checkpoint()
     labels = components(links).checkpoint()
 
-    rows = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    mixed = rows.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.max_by("label", F.struct("weight", "node")).alias("main")).where("x <> y")
-    rows = rows.join(mixed.select("band", "main"), "band").checkpoint()
-    second = _candidates(rows, rows.where("label <> main")).join(first, ["a", "b"], "left_anti").checkpoint()
-    more = _verified(second, texts, docs, idf, least).checkpoint()
-    if not more.isEmpty():
-        labels = components(links.unionAll(more)).checkpoint()
+    crowded = buckets.where(F.col("n") > HUBS + 1).join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label"))
+    mixed = crowded.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x <> y").select("band")
+    unsettled = crowded.join(mixed, "band").select("node", "label").distinct().checkpoint()
+    if not unsettled.isEmpty():
+        packed = _packed(unsettled.select("node"), texts, docs)
+        pairs = _rare_run_pairs(packed.join(unsettled, "node"), idf, least).join(near_hubs, ["a", "b"], "left_anti").checkpoint()
+        more = _verified(pairs, packed, idf, least).checkpoint()
+        if not more.isEmpty():
+            labels = components(links.unionAll(more)).checkpoint()
 
     grouped = texts.join(labels, "node", "left").select("node", "first_doc", F.coalesce("label", "node").alias("label"))
     classes = grouped.groupBy("label").agg(F.min("first_doc").alias("class_id"))
