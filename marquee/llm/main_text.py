@@ -3,7 +3,9 @@
 Pages are sorted by host and URL path, so that a page stands beside the one
 most likely made from the same template. The lines of both are aligned by
 their longest common subsequence, and what they share is taken for template
-and deleted.
+and deleted. Copies of a page, such as one path with several query strings,
+share its main text too and are passed over for the nearest page that differs;
+where there is none, nothing is deleted.
 
 Neighbours may also share passages that belong to their articles. Lines inside
 an ``article`` or ``main`` element are therefore kept whether shared or not,
@@ -19,7 +21,7 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pandas as pd
@@ -49,6 +51,10 @@ _ASIDE_NAMES = frozenset(
 )
 
 
+#: A page of which a neighbour would leave less than this share is taken for a copy or a part of it.
+LEAST_OWN = 0.05
+
+
 class Line(NamedTuple):
     text: str
     in_article: bool
@@ -153,28 +159,57 @@ def _nearness(a: _Page | None, b: _Page) -> int:
     return next((i for i, (x, y) in enumerate(zip(a.path, b.path)) if x != y), min(len(a.path), len(b.path)))
 
 
-def _difference(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Main texts of a run of pages in URL order; holds three parsed pages at a time."""
-    out: list[tuple] = []
-    before = page = None
+def _leaves_enough(text: str, whole: str) -> bool:
+    return len(text) >= LEAST_OWN * len(whole)
+
+
+def _copies(a: _Page, b: _Page) -> bool:
+    """Whether two pages of one host without an article have hardly a line of their own."""
+    if a.host != b.host or any(line.in_article for line in chain(a.lines, b.lines)):
+        return False
+    return a.lines == b.lines or not any(_leaves_enough(main_text(x, y), main_text(x, [])) for x, y in ((a.lines, b.lines), (b.lines, a.lines)))
+
 
-    def finish(page: _Page, after: _Page | None) -> None:
-        near = max((before, after), key=lambda p: _nearness(p, page))
-        text = main_text(page.lines, near.lines if _nearness(near, page) >= 0 else [])
-        out.append((page.page_id, page.url, text, len(text)))
+def _differenced(page: _Page, others: tuple[_Page | None, ...]) -> str:
+    """The page's text without what it shares with the nearest of the others that leaves enough of it."""
+    whole = main_text(page.lines, [])
+    if any(line.in_article for line in page.lines):
+        return whole
+    for other in sorted(others, key=lambda p: -_nearness(p, page)):
+        if _nearness(other, page) >= 0:
+            text = main_text(page.lines, other.lines)
+            if _leaves_enough(text, whole):
+                return text
+    return whole
+
+
+def _main_texts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+    """Main texts of pages in URL order; holds a run of copies, whose common lines are kept once, and a page on either side."""
+    before: _Page | None = None
+    copies: list[_Page] = []
+
+    def finish(after: _Page | None) -> Iterator[tuple]:
+        for page in copies:
+            text = _differenced(page, (before, after))
+            yield page.page_id, page.url, text, len(text)
 
-    columns = ["page_id", "url", "text", "n_chars"]
     for batch in batches:
         for row in batch.itertuples(index=False):
-            after = _Page(row.page_id, row.url, row.host, row.path, page_lines(row.html))
-            if page:
-                finish(page, after)
-            before, page = page, after
-        yield pd.DataFrame(out, columns=columns)
-        out.clear()
-    if page:
-        finish(page, None)
-        yield pd.DataFrame(out, columns=columns)
+            page = _Page(row.page_id, row.url, row.host, row.path, page_lines(row.html))
+            if copies and _copies(copies[0], page):
+                known = {line: line for line in copies[0].lines}
+                same = page.lines == copies[0].lines
+                copies.append(page._replace(lines=copies[0].lines if same else [known.get(line, line) for line in page.lines]))
+                continue
+            yield from finish(page)
+            before, copies = copies[-1] if copies else None, [page]
+    yield from finish(None)
+
+
+def _difference(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    texts = _main_texts(batches)
+    while part := list(islice(texts, 1000)):
+        yield pd.DataFrame(part, columns=["page_id", "url", "text", "n_chars"])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
