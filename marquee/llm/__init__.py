@@ -15,4 +15,7 @@ whole table of a data folder.
 * :mod:`~marquee.llm.main_text`       - main text of web pages.
 * :mod:`~marquee.llm.toxicity`        - counterfactual-regularised classifier.
 * :mod:`~marquee.llm.mixing`          - balanced sampling to target weights.
+* :mod:`~marquee.llm.manifest`        - Merkle manifest with proofs by document.
+* :mod:`~marquee.llm.conversations`   - cheapest repair of conversations.
+* :mod:`~marquee.llm.similar_vectors` - near-duplicate embeddings by a grid order join.
 """

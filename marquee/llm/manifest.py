@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.components import broadcast_if_small
+from marquee.llm.places import numbered
 from marquee.session import ensure_checkpoint_dir
 
 FANOUT = 8
@@ -56,21 +57,6 @@ def _tree() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("lang")), F.lit(""))
 
 
-def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
-    """The rows with ``at``, their place in their ``tree`` by ``order``, and ``of``, the size of that tree.
-
-    Rows are sorted over all partitions, so a large tree spreads over many of
-    them; only the row counts of each partition are added up.
-    """
-    placed = rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order).withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    placed = placed.withColumn("part", F.shiftright("row", 33))
-    counts = placed.groupBy("tree", "part").agg(F.min("row").alias("first"), F.count("*").alias("n"))
-    tree = Window.partitionBy("tree")
-    before = F.sum("n").over(tree.orderBy("part")) - F.col("n")
-    counts = counts.select("tree", "part", (before - F.col("first")).alias("shift"), F.sum("n").over(tree).alias("of")).checkpoint()
-    return placed.join(broadcast_if_small(counts), ["tree", "part"]).withColumn("at", F.col("row") + F.col("shift")).drop("row", "part", "shift")
-
-
 def _height(leaves: int) -> int:
     height = 0
     while FANOUT**height < leaves:
@@ -128,7 +114,7 @@ def build_manifest(docs: DataFrame, *, levels: int = BLOCK_LEVELS) -> Manifest:
     """The manifest of the documents. Rows that share an id are ordered by their digests."""
     ensure_checkpoint_dir(docs.sparkSession)
     size = FANOUT**levels
-    leaves = _numbered(docs.select(_tree().alias("tree"), "doc_id", leaf_digest().alias("leaf")), ["doc_id", "leaf"])
+    leaves = numbered(docs.select(_tree().alias("tree"), "doc_id", leaf_digest().alias("leaf")), "tree", ["doc_id", "leaf"])
     leaves = leaves.withColumn("block", F.floor(F.col("at") / size)).checkpoint()
 
     def block_root(rows: pa.Table) -> pa.Table:
@@ -139,7 +125,7 @@ def build_manifest(docs: DataFrame, *, levels: int = BLOCK_LEVELS) -> Manifest:
     roots = leaves.select("tree", "block", "at", "of", "leaf").groupBy("tree", "block").applyInArrow(block_root, "tree string, at long, of long, digest string")
     blocks = _exchanged(roots.checkpoint())
     subroots = blocks.where("at = 0").select(F.lit("").alias("tree"), F.col("tree").alias("under"), "digest", F.col("digest").alias("subroot"))
-    above = _exchanged(_numbered(subroots, ["under"]).checkpoint())
+    above = _exchanged(numbered(subroots, "tree", ["under"]).checkpoint())
     above = above.select(F.col("under").alias("tree"), "subroot", F.col("digest").alias("root"), F.col("path").alias("upper")).checkpoint()
     blocks = blocks.join(broadcast_if_small(above), "tree").select("tree", F.col("at").alias("block"), F.concat("path", "upper").alias("path"), "subroot", "root")
     return Manifest(leaves, blocks.checkpoint(), levels)
