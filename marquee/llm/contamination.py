@@ -4,7 +4,9 @@ A short item inside a long document has next to no Jaccard similarity with it,
 so the search splits the items by size. For each size class a document is cut
 into windows of matching length, and a window is a candidate for every item
 that shares one of its minimum hashes. Minima are taken once, over the
-smallest blocks, and joined upwards for larger windows. Candidates are then
+smallest blocks, and joined upwards for larger windows. Minima of a few runs
+would often miss, so the smallest items are looked up by runs of their own, as
+many as make sure that a document with the item holds one. Candidates are then
 verified exactly: an item is found when the document holds at least the
 wanted share of the item's runs of five words.
 
@@ -27,6 +29,8 @@ from marquee.tables import read_table
 
 HASHES = 40
 LONGEST_RUN = 5
+#: Items with fewer runs are looked up by their runs.
+FEW_RUNS = 8
 #: Most items in one look-up table.
 ITEMS = 20_000
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -43,49 +47,63 @@ def _joined(minima: np.ndarray) -> np.ndarray:
     return np.minimum(minima[:-1], minima[1:]) if len(minima) > 1 else minima
 
 
+class _Lookup:
+    """Items by their hashes, with a quick test for the first 20 bits of a hash."""
+
+    def __init__(self, items: list[int], hashes: list[np.ndarray]) -> None:
+        values = np.concatenate(hashes)
+        order = np.argsort(values, kind="stable")
+        self.values, self.owners = values[order], np.repeat(items, [len(h) for h in hashes])[order]
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[values >> np.uint64(44)] = True
+
+    def items(self, hashes: np.ndarray) -> set[int]:
+        """The items that have one of the hashes."""
+        hits = np.unique(hashes[self.maybe[hashes >> np.uint64(44)]])
+        low, high = np.searchsorted(self.values, hits), np.searchsorted(self.values, hits, "right")
+        return {i for a, b in zip(low[high > low], high[high > low]) for i in self.owners[a:b].tolist()}
+
+
 class ItemIndex:
     """Items by run length (five words, or all words of a shorter item), then by size class."""
 
     def __init__(self, items: Iterable[tuple[object, str | None]], least: float) -> None:
         self.least = least
-        self.ids, self.runs, classes = [], [], {}
+        self.ids, self.runs, few, classes = [], [], {}, {}
         for item_id, text in sorted(items, key=lambda x: (x[1] or "", str(x[0]))):
             length = min(LONGEST_RUN, len(word_spans(to_bytes((text or "").lower()))[0]))
             if length:
                 found = np.unique(shingles(text, length))
-                classes.setdefault(length, {}).setdefault(max(3, len(found).bit_length()), []).append(len(self.ids))
+                by_size = few if len(found) < FEW_RUNS else classes.setdefault(length, {})
+                by_size.setdefault(length if by_size is few else len(found).bit_length(), []).append(len(self.ids))
                 self.ids.append(item_id)
                 self.runs.append(found)
+        self.few = {length: _Lookup(members, [self._telling(i) for i in members]) for length, members in few.items()}
         self.classes = {
-            length: [(size, *self._table(members)) for size, members in sorted(by_size.items())] for length, by_size in classes.items()
+            length: [(size, _Lookup(members, [_minima(self.runs[i], len(self.runs[i]))[0] for i in members])) for size, members in sorted(by_size.items())]
+            for length, by_size in classes.items()
         }
 
-    def _table(self, members: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Minimum hashes in order, the item of each, and a quick test for their first 20 bits."""
-        values = np.concatenate([_minima(self.runs[i], len(self.runs[i]))[0] for i in members])
-        order = np.argsort(values, kind="stable")
-        maybe = np.zeros(1 << 20, bool)
-        maybe[values >> np.uint64(44)] = True
-        return values[order], np.repeat(members, HASHES)[order], maybe
+    def _telling(self, item: int) -> np.ndarray:
+        """So many of the item's runs that whatever contains the item has one of them."""
+        runs = self.runs[item]
+        return runs[: int((1 - self.least) * len(runs) + 1e-9) + 1]
 
     def search(self, text: str | None) -> list[tuple[object, float]]:
         """The items that the text contains, each with the share of its runs that it holds."""
         out = []
-        for length, tables in self.classes.items():
+        for length in sorted(self.few.keys() | self.classes.keys()):
             if len(word_spans(to_bytes(text))[0]) < length:
                 continue
-            found, candidates, minima, block = shingles(text, length), set(), None, 0
-            for size, values, items, maybe in tables:
+            found, minima, block = shingles(text, length), None, 0
+            candidates = self.few[length].items(found) if length in self.few else set()
+            for size, lookup in self.classes.get(length, ()):
                 if minima is None:
                     block, minima = size, _minima(found, 1 << size)
                 while block < size:
                     minima = np.minimum.reduceat(minima, np.arange(0, len(minima), 2), axis=0)
                     block += 1
-                hits = _joined(minima).ravel()
-                hits = np.unique(hits[maybe[hits >> np.uint64(44)]])
-                low, high = np.searchsorted(values, hits), np.searchsorted(values, hits, "right")
-                for a, b in zip(low[high > low], high[high > low]):
-                    candidates.update(items[a:b].tolist())
+                candidates |= lookup.items(_joined(minima).ravel())
             for i in sorted(candidates):
                 share = float(np.isin(self.runs[i], found).mean())
                 if share >= self.least:

@@ -20,10 +20,11 @@ import random
 from collections.abc import Iterable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.components import broadcast_if_small
 from marquee.session import ensure_checkpoint_dir
 from marquee.tables import read_table
 
@@ -118,7 +119,7 @@ def plan_mix(docs: DataFrame, *, weights: Sequence[float] = (1, 2, 3), seed: int
         for r in totals
     ]
     schema = "of string, source_size long, target double, ratio double, groups long"
-    sources = F.broadcast(docs.sparkSession.createDataFrame(table, schema))
+    sources = broadcast_if_small(docs.sparkSession.createDataFrame(table, schema))
     open_units = units.join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
         *KEYS, "rows", "source_size", "target", "groups", F.floor("ratio").alias("copies"), (F.col("ratio") - F.floor("ratio")).alias("chance")
     )
@@ -138,16 +139,16 @@ def plan_mix(docs: DataFrame, *, weights: Sequence[float] = (1, 2, 3), seed: int
 def _settle(units: DataFrame, seed: str) -> DataFrame:
     """One level: walk in every group; a source with a single group lands."""
 
-    def walk(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "text_key"], kind="stable", ignore_index=True)
-        draw = random.Random(f"{seed}:{key}")
-        size = (rows["size"] * rows["rows"]).tolist()
-        last = rows["groups"][0] <= 1
-        chance = cube_flight(rows["chance"].tolist(), size, draw, WAITING if last else 0)
-        return rows.assign(chance=land(chance, size) if last else chance)
+    def walk(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("text_key", "ascending")])
+        draw = random.Random(f"{seed}:{[part.as_py() for part in key]}")
+        size = [words * times for words, times in zip(rows["size"].to_pylist(), rows["rows"].to_pylist())]
+        last = rows["groups"][0].as_py() <= 1
+        chance = cube_flight(rows["chance"].to_pylist(), size, draw, WAITING if last else 0)
+        return rows.set_column(rows.column_names.index("chance"), "chance", pa.array(land(chance, size) if last else chance, pa.float64()))
 
     group = F.pmod(F.xxhash64("doc_id", "text_key"), F.col("groups"))
-    return units.groupBy("source", group.alias("group")).applyInPandas(walk, units.schema)
+    return units.groupBy("source", group.alias("group")).applyInArrow(walk, units.schema)
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:

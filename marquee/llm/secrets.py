@@ -149,20 +149,32 @@ def _made_up(rng: np.random.Generator) -> tuple[str, str, str]:
     forms = (
         ("password=", ""), ('token = "', '"'), ("secret: ", ""), ("api_key=", ""), ("Authorization: Bearer ", ""), ("access key ", ""),
         ("credentials: ", ""), ("private_key = '", "'"), ("pwd=", ""), ("login with ", ""), ("", ""), ("ghp_", ""), ("sk-", ""),
-    )
+    )
     before, after = forms[rng.integers(len(forms))]
     if before in ("ghp_", "sk-"):
         return "", before + value, ""
     return before, value, after
 
 
+def _joined_texts(texts: list[str], least: int) -> list[str]:
+    """The texts, with short ones joined by line breaks until each has ``least`` words, so that the field learns from them too."""
+    out, held, words = [], [], 0
+    for text in texts:
+        held.append(text)
+        words += len(text.split())
+        if words >= least:
+            out.append("\n".join(held))
+            held, words = [], 0
+    return [*out[:-1], "\n".join([*out[-1:], *held])] if held and out else out or ["\n".join(held * least)] * bool(words)
+
+
 def fit_field(docs: DataFrame, *, max_docs: int = 400, window: int = 24, steps: int = 120, seed: int = 3) -> SecretField:
     """Train on at most ``max_docs`` documents, chosen by a hash of their id, with made-up secrets written into them."""
     chosen = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     texts = sorted(r.text or "" for r in docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text").collect())
     rng = np.random.default_rng(seed)
     features, tags = [], []
-    for text in texts or [""]:
+    for text in _joined_texts(texts, window) or [""]:
         words, known = text.split(" "), []
         for at in sorted(rng.choice(len(words) + 1, min(3, len(words)), replace=False), reverse=True):
             words.insert(at, "\0")

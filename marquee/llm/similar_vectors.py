@@ -84,9 +84,9 @@ def _apart(reach: float) -> Column:
 
 def near_blocks(placed: DataFrame, reach: float) -> DataFrame:
     """Pairs ``a <= b`` of blocks that can hold vectors within ``reach``, found level by level from the whole order down."""
-    boxes = placed.groupBy("block").agg(
-        *(F.min(F.col("place")[i]).cast("double").alias(f"low{i}") for i in range(LEADING)), *(F.max(F.col("place")[i]).cast("double").alias(f"high{i}") for i in range(LEADING))
-    ).checkpoint()
+    sides = [F.min(F.col("place")[i]).cast("double").alias(f"low{i}") for i in range(LEADING)]
+    sides += [F.max(F.col("place")[i]).cast("double").alias(f"high{i}") for i in range(LEADING)]
+    boxes = placed.groupBy("block").agg(*sides).checkpoint()
     last, levels = boxes.agg(F.max("block")).first()[0] or 0, 1
     while _FANOUT**levels <= last:
         levels += 1

@@ -106,7 +106,7 @@ def test_nulls_repeats_gaps_and_missing_rows(spark):
             (None, None, "user", "Hi.", "x"), (2, None, "user", "", "x"),
         ],
         SCHEMA,
-    )
+    )
     ids = spark.createDataFrame([(1,), (None,), (2,), (3,)], "conv_id long")
     report = {r.conv_id: r for r in repair_report(rows, ids).collect()}
     assert (report[1].gaps, report[1].blank, report[1].duplicate, report[1].audit) == (2, 1, 1, "DKDK")
