@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import limit_batches
 from marquee.llm.hashing import mix, shingles, to_bytes, word_spans
 from marquee.tables import read_table
 
@@ -112,6 +113,7 @@ class ItemIndex:
 
 
 def _indexes(items: DataFrame, least: float) -> list[ItemIndex]:
+    limit_batches(items.sparkSession)
     items = items.select("item_id", "text").where("text IS NOT NULL").distinct()
     parts = -(-items.count() // ITEMS)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(parts, 1)))

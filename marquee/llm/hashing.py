@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
+#: Longer texts are hashed in pieces of about this many bytes.
+PIECE = 1 << 20
 
 #: Bytes of words: ASCII letters and digits, and every byte of a non-ASCII character.
 WORD_BYTES = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
@@ -60,13 +64,16 @@ def _span_hashes(data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; equal bytes get equal hashes."""
-    return _span_hashes(data, starts, ends)
+    """A 64-bit hash of the bytes of each span; equal bytes get equal hashes. Spans are in order."""
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + PIECE, PIECE))
+    pieces = [(a, b, starts[a]) for a, b in pairwise(cuts) if a < b]
+    return np.concatenate([np.zeros(0, np.uint64), *(_span_hashes(data[at : ends[b - 1]], starts[a:b] - at, ends[a:b] - at) for a, b, at in pieces)])
 
 
 def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """The hash of each string of ``size`` bytes."""
-    return _span_hashes(data, slice(0, len(data) + 1 - size), slice(size, len(data) + 1))
+    pieces = (data[at : at + PIECE + size - 1] for at in range(0, len(data) + 1 - size, PIECE))
+    return np.concatenate([np.zeros(0, np.uint64), *(_span_hashes(p, slice(0, len(p) + 1 - size), slice(size, len(p) + 1)) for p in pieces)])
 
 
 def shingles(text: str | None, size: int = 5) -> np.ndarray:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from marquee.llm.batches import limit_batches
 from marquee.llm.components import broadcast_if_small, components
 from marquee.llm.hashing import mix, shingles
 from marquee.session import ensure_checkpoint_dir
@@ -204,6 +205,7 @@ def _rare_run_pairs(labelled: DataFrame, idf: np.ndarray, least: float) -> DataF
 def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
     """``doc_id, node, class_id``: every document with its text's hash and the smallest ``doc_id`` of its class."""
     ensure_checkpoint_dir(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     idf = run_weights(docs)
     texts = _texts(docs, idf).checkpoint()
@@ -238,7 +240,10 @@ def near_duplicate_classes(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents, all columns, with one of each class: the one with the smallest ``doc_id``."""
+    """The documents, all columns, with one of each class: the one with the smallest ``doc_id``.
+
+    Documents without an id can't be told apart by it and all stay.
+    """
     classes = near_duplicate_classes(docs).checkpoint()
     gone = broadcast_if_small(classes.where("doc_id <> class_id").select("doc_id", "node").checkpoint())
     kept = docs.join(gone.toDF("gone_doc", "gone_text"), (F.col("doc_id") == F.col("gone_doc")) & (_text_key() == F.col("gone_text")), "left_anti")

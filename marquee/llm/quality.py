@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
+from marquee.llm.batches import limit_batches
 from marquee.llm.hashing import DARK_BYTES, mix, to_bytes, word_hashes, word_spans
 from marquee.llm.labelled import held_out, training_rows
 from marquee.tables import read_table
@@ -90,6 +91,7 @@ def fit(
     docs: DataFrame, labels: DataFrame, *, max_rows: int = 4000, size: int = 8, epochs: int = 12, rate: float = 4.0, seed: int = 1
 ) -> QualityModel:
     """Learn from the labels of at most ``max_rows`` documents; without any, every score is 0.5."""
+    limit_batches(docs.sparkSession)
     rows = training_rows(docs, labels, "quality", max_rows).select(_bag("text").alias("bag"), "label").collect()
     rows = [(np.frombuffer(r.bag[0], np.uint16), np.frombuffer(r.bag[1], np.float32), int(r.label > 0)) for r in rows]
     if not rows:

@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.batches import limit_batches
 from marquee.llm.hashing import to_bytes, word_hashes, word_spans
 from marquee.tables import read_table
 
@@ -170,6 +171,7 @@ def _joined_texts(texts: list[str], least: int) -> list[str]:
 
 def fit_field(docs: DataFrame, *, max_docs: int = 400, window: int = 24, steps: int = 120, seed: int = 3) -> SecretField:
     """Train on at most ``max_docs`` documents, chosen by a hash of their id, with made-up secrets written into them."""
+    limit_batches(docs.sparkSession)
     chosen = docs.select("doc_id").where("doc_id IS NOT NULL").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     texts = sorted(r.text or "" for r in docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text").collect())
     rng = np.random.default_rng(seed)
