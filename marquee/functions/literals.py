@@ -26,6 +26,10 @@ LIST_OF_RECORDS = rf"(?s)^\s*+\[\s*+(?:{_DICT}(?:\s*+,\s*+{_DICT})*+\s*+,?)?\s*+
 # Every string token, or a ``name`` key with its value; the value is group 1.
 _NAME_OR_STRING = rf"(?s)(?:'name'|\"name\")\s*+:\s*+({_SQ}|{_DQ}|None)|{_SQ}|{_DQ}"
 
+# Eight digits of a character's code; anything else after \U makes the literal invalid.
+_CODE_POINT = "00(?:0[0-9a-fA-F]|10)[0-9a-fA-F]{4}"
+_BAD_ESCAPE = rf"(?<!\\)(?:\\\\)*+\\U(?!{_CODE_POINT})"
+
 # JSON reader options that accept what remains of Python escapes.
 _JSON_OPTIONS = {
     "allowBackslashEscapingAnyCharacter": "true",
@@ -39,7 +43,7 @@ def _col(c: Column | str) -> Column:
 
 def is_list_literal(c: Column | str) -> Column:
     """True when the text is a Python list of records with scalar values."""
-    return _col(c).rlike(LIST_OF_RECORDS)
+    return _col(c).rlike(LIST_OF_RECORDS) & ~_col(c).rlike(_BAD_ESCAPE)
 
 
 def decode_python_string(quoted: Column) -> Column:
@@ -50,8 +54,9 @@ def decode_python_string(quoted: Column) -> Column:
     body = F.regexp_replace(body, r'(?<!\\)((?:\\\\)*+)"', r'$1\\"')
     # \xNN has no JSON form; \u00NN means the same character.
     body = F.regexp_replace(body, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
-    # Nor has \UNNNNNNNN, for which the character itself is put in.
-    codes = F.array_distinct(F.regexp_extract_all(body, F.lit(r"(?<!\\)(?:\\\\)*+\\U([0-9a-fA-F]{8})"), F.lit(1)))
+    # Nor has \UNNNNNNNN: \uNNNN means the same if it is short enough, else the character itself is put in.
+    body = F.regexp_replace(body, r"(?<!\\)((?:\\\\)*+)\\U0000([0-9a-fA-F]{4})", r"$1\\u$2")
+    codes = F.array_distinct(F.regexp_extract_all(body, F.lit(rf"(?<!\\)(?:\\\\)*+\\U({_CODE_POINT})"), F.lit(1)))
     body = F.aggregate(codes, body, lambda text, code: F.replace(text, F.concat(F.lit("\\U"), code), F.decode(F.unhex(code), "UTF-32")))
     decoded = F.from_json(F.concat(F.lit('["'), body, F.lit('"]')), "array<string>", _JSON_OPTIONS)
     return F.element_at(decoded, 1)

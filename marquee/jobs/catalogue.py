@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import tables
+from marquee.functions.dates import parse_date
 from marquee.functions.text import named
+from marquee.operators.nearest_texts import nearest_texts, tf_idf
 from marquee.plans import features as feat
+from marquee.plans.clusters import cluster_movies as cluster_by_features
+from marquee.plans.ratings_stats import movie_paths
 from marquee.session import ensure_checkpoint_dir, job_dir
 from marquee.sources.catalogue import (
     dedupe_catalogue as dedupe_lines,
@@ -22,6 +26,7 @@ from marquee.sources.catalogue import (
     typed_catalogue,
     validation_report,
 )
+from marquee.sources.ratings import valid_ratings
 from marquee.sources.sinks import write_csv, write_parquet
 
 
@@ -188,12 +193,46 @@ def build_movie_features(spark: SparkSession, folder: str, out: str | None = Non
     write_parquet(wide, f"{out}/features", mode="overwrite")
     written = spark.read.parquet(f"{out}/features")
     write_csv(written, f"{out}/features_csv", mode="overwrite")
-    spark.createDataFrame([(vocab.to_json(),)], "vocabulary string").coalesce(1).write.mode("overwrite").text(
-        f"{out}/vocabulary"
-    )
+    feat.save_vocabulary(vocab, feat.status_codes(_movies(spark, folder)), out)
     return feat.features_long(written, vocab)
 
 
+def encode_new_movies(spark: SparkSession, folder: str, cutoff: str = "2010-01-01", out: str | None = None) -> DataFrame:
+    """Features of the movies released on or after ``cutoff`` by the vocabularies of all others.
+
+    A model trained on the earlier movies can then use the new ones: the vocabularies are fitted on the earlier movies,
+    saved below ``out``, and read back to encode the new ones.
+    """
+    ensure_checkpoint_dir(spark)
+    out = out or job_dir(spark, "encode_new_movies")
+    movies = _movies(spark, folder).select(*FEATURE_SOURCES).checkpoint()
+    is_new = F.coalesce(parse_date("release_date") >= F.lit(cutoff).cast("date"), F.lit(False))
+    known = movies.where(~is_new)
+    feat.save_vocabulary(feat.fit_vocabulary(known, tables.stop_words(spark, folder)), feat.status_codes(known), out)
+    return feat.features_long(*feat.encode_new_movies(movies.where(is_new), *feat.load_vocabulary(spark, out)))
+
+
+def cluster_movies(spark: SparkSession, folder: str, k: int = 10, seed: int = 42) -> DataFrame:
+    """``k`` clusters of movies with similar features: ``tmdbId, cluster, distance`` from the cluster's centre."""
+    wide, vocab = movie_features(spark, folder)
+    return cluster_by_features(wide.checkpoint(), [*feat.BASE_FEATURES, *vocab.flag_columns()], k, seed)
+
+
+def neighbours_of_unrated_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For each movie without a valid rating, the ``k`` rated movies with the most similar overview.
+
+    Nobody can be recommended an unrated movie by its ratings; its neighbours' ratings can stand in for them.
+    """
+    ensure_checkpoint_dir(spark)
+    movies = _movies(spark, folder).select("tmdbId", "overview").checkpoint()
+    paths = movie_paths(tables.links(spark, folder), movies)
+    rated = paths.join(valid_ratings(tables.ratings(spark, folder)), "movieId", "left_semi").select(F.col("tmdbId").alias("id")).distinct().checkpoint()
+    texts = feat.tokens(movies, tables.stop_words(spark, folder)).withColumnRenamed("tmdbId", "id")
+    unrated = movies.select(F.col("tmdbId").alias("id")).join(rated, "id", "left_anti")
+    near = nearest_texts(tf_idf(texts), unrated, rated, k)
+    return near.select(F.col("id").alias("tmdbId"), "rank", F.col("other").alias("similar_tmdbId"), "similarity")
+
+
 ENRICHED_COLUMNS = [
     "userId",
     "movieId",

@@ -10,7 +10,6 @@ reports, predictions) write them below the shared folder of
 
 from __future__ import annotations
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from marquee import tables
 from marquee.jobs.catalogue import enriched_ratings
 from marquee.plans import recommender as rec
 from marquee.plans import regression as reg
+from marquee.plans.evaluation import compare_models, hit_rates
 from marquee.session import folder_key, job_dir
 from marquee.sources.ratings import PAIRS_SCHEMA
 from marquee.sources.sinks import is_complete, read_json_report, write_csv, write_json_report
@@ -89,10 +89,10 @@ def als_model_roundtrip(spark: SparkSession, folder: str, seed: int = DEFAULT_SE
     """Predictions for every request from the fitted model and from its saved-and-reloaded copy."""
     path = path or f"{job_dir(spark, 'als_model_roundtrip')}/model"
     model = rec.fit(rec.training_rows(tables.ratings(spark, folder)), seed=seed)
-    model.write().overwrite().save(path)
-    loaded = ALSModel.load(path)
-    if loaded.rank != model.rank:
-        raise RuntimeError(f"reloaded model has rank {loaded.rank}, expected {model.rank}")
+    model.save(path)
+    loaded = rec.RatingModel.load(spark, path)
+    if loaded.als.rank != model.als.rank:
+        raise RuntimeError(f"reloaded model has rank {loaded.als.rank}, expected {model.als.rank}")
     before = rec.predict(model, _requests(spark, folder)).withColumnRenamed("prediction", "prediction_before")
     after = rec.predict(loaded, before).withColumnRenamed("prediction", "prediction_after")
     return after.select("userId", "movieId", "prediction_before", "prediction_after")
@@ -105,6 +105,17 @@ def recommend_top_movies_per_user(spark: SparkSession, folder: str, k: int = 10,
     return rec.recommend(model, rows, k)
 
 
+def recommendation_hit_rates(spark: SparkSession, folder: str, k: int = 10, min_rating: float = 4.0, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How many held-out favourites the model's top ``k`` movies find, against the most rated movies."""
+    return hit_rates(tables.ratings(spark, folder), k=k, min_rating=min_rating, seed=seed)
+
+
+def compare_rating_models(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Error of two means, the content-based regression and matrix factorisation on the same held-out ratings."""
+    enriched, vocab = enriched_ratings(spark, folder)
+    return compare_models(enriched, vocab.flag_columns(), seed=seed)
+
+
 # ---------------------------------------------------------------- train, save, score
 
 
@@ -152,7 +163,7 @@ def train_recommender(
     runs = rec.repeated_holdout(ratings, setting, seed=seed, parallelism=parallelism).collect()
     errors = [r.rmse for r in runs if r.rmse == r.rmse]
     model = rec.fit(rec.training_rows(ratings), setting, seed)
-    model.write().overwrite().save(f"{out}/model")
+    model.save(f"{out}/model")
     report = {
         "best_rank": setting.rank,
         "best_reg_param": setting.reg_param,
@@ -167,7 +178,7 @@ def train_recommender(
 
 def score_pairs(spark: SparkSession, model_path: str, pairs: DataFrame, out: str) -> DataFrame:
     """Predict every pair with the saved model and write ``userId, movieId, prediction`` as headed CSV."""
-    model = ALSModel.load(model_path)
+    model = rec.RatingModel.load(spark, model_path)
     scored = rec.predict(model, pairs).select("userId", "movieId", "prediction")
     scored.write.mode("overwrite").parquet(f"{out}/predictions")
     written = spark.read.parquet(f"{out}/predictions")
@@ -184,6 +195,16 @@ def score_rating_requests(spark: SparkSession, folder: str, model_path: str | No
     return score_pairs(spark, model_path, _requests(spark, folder), out or job_dir(spark, "score_rating_requests"))
 
 
+def complete_score_submission(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, out: str | None = None) -> DataFrame:
+    """A rating for every requested pair, cold starts included, also written to ``out`` as headed CSV."""
+    ratings, out = tables.ratings(spark, folder), out or job_dir(spark, "complete_score_submission")
+    scores = rec.complete_scores(rec.fit(rec.training_rows(ratings), seed=seed), _requests(spark, folder), ratings)
+    scores.write.mode("overwrite").parquet(f"{out}/submission")
+    written = spark.read.parquet(f"{out}/submission")
+    write_csv(written, f"{out}/submission_csv", mode="overwrite")
+    return written
+
+
 def train_then_score(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Train and save the model, then reload it and score the requests.
 

@@ -7,8 +7,9 @@
   large share of the rows is ranked by many tasks; only ``k * salt``
   candidates per group reach the final ranking.
 * :func:`global_rank` numbers every row by a total order without funnelling
-  the rows through one task: a range-partitioned sort is cut from its lineage,
+  many rows through one task: a range-partitioned sort is cut from its lineage,
   partition sizes (one number per partition) give each partition its offset.
+  A few thousand rows are sorted by one task.
 """
 
 from __future__ import annotations
@@ -50,11 +51,18 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(final).cast("int")).where(F.col(rank_col) <= k)
 
 
+#: Rows that one task may rank.
+FEW_ROWS = 10_000
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Number every row 1..n by ``order`` (which must be a total order)."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = df.checkpoint()
+    if partitions is None and df.limit(FEW_ROWS + 1).count() <= FEW_ROWS:
+        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
     ordered = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     ordered = ordered.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
     ordered = ordered.checkpoint(eager=True)

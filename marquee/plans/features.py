@@ -16,10 +16,10 @@ only values that reach the driver; each is bounded by its ``k``.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.feature import NGram
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.literals import literal_names, record_count
@@ -235,15 +235,26 @@ def status_mode(movies_df: DataFrame) -> str | None:
     return mode_row[0].status if mode_row else None
 
 
-def impute_encode_status(movies_df: DataFrame, mode: str | None) -> DataFrame:
-    """``tmdbId, status_filled, status``: the filled status and its place among all of them in sorted order.
+def status_codes(movies_df: DataFrame) -> DataFrame:
+    """``status_filled, status``: every status and its place among all of them in sorted order.
 
-    The codes are a table of their own that the movies are joined to, so any
-    number of distinct statuses can be coded.
+    A missing status is filled with one that occurs, so it adds no code. The codes are a table of their own that the
+    movies are joined to, so any number of distinct statuses can be coded.
     """
-    filled = movies_df.select("tmdbId", status_filled(mode).alias("status_filled"))
-    distinct = filled.where("status_filled IS NOT NULL").select("status_filled").distinct()
-    codes = global_rank(distinct, [F.col("status_filled").asc()]).select("status_filled", (F.col("rank") - 1).alias("status"))
+    distinct = movies_df.where("status IS NOT NULL").select(F.col("status").alias("status_filled")).distinct()
+    return global_rank(distinct, [F.col("status_filled").asc()]).select("status_filled", (F.col("rank") - 1).alias("status"))
+
+
+def impute_encode_status(movies_df: DataFrame, mode: str | None, codes: DataFrame | None = None) -> DataFrame:
+    """``tmdbId, status_filled, status``: the filled status and its code.
+
+    With ``codes`` from other movies, a status that they lack is filled like a missing one.
+    """
+    if codes is None:
+        filled, codes = movies_df.select("tmdbId", status_filled(mode).alias("status_filled")), status_codes(movies_df)
+    else:
+        known = codes.select(F.col("status_filled").alias("status"), F.col("status_filled").alias("known"))
+        filled = movies_df.join(known, "status", "left").select("tmdbId", F.coalesce("known", F.lit(mode).cast("string")).alias("status_filled"))
     return filled.join(codes, "status_filled", "left").select("tmdbId", "status_filled", "status")
 
 
@@ -366,14 +377,38 @@ def fit_vocabulary(movies_df: DataFrame, stop_words: list[str]) -> Vocabulary:
     )
 
 
-def build_features(movies_df: DataFrame, vocab: Vocabulary) -> DataFrame:
+def save_vocabulary(vocab: Vocabulary, codes: DataFrame, path: str) -> None:
+    """Keep a vocabulary and the status codes of its catalogue below ``path``, for movies that are encoded later."""
+    spark = codes.sparkSession
+    spark.createDataFrame([(vocab.to_json(),)], "vocabulary string").coalesce(1).write.mode("overwrite").text(f"{path}/vocabulary")
+    codes.write.mode("overwrite").parquet(f"{path}/status_codes")
+
+
+def load_vocabulary(spark: SparkSession, path: str) -> tuple[Vocabulary, DataFrame]:
+    """A saved vocabulary and its status codes."""
+    return Vocabulary.from_json(spark.read.text(f"{path}/vocabulary").first()[0]), spark.read.parquet(f"{path}/status_codes")
+
+
+def encode_new_movies(new_movies: DataFrame, vocab: Vocabulary, codes: DataFrame) -> tuple[DataFrame, Vocabulary]:
+    """Features of dated movies by the vocabulary and status codes of others, and the vocabulary they follow.
+
+    Languages that the vocabulary lacks share the bucket ``other``, which always has a code. No movie's features
+    depend on another new movie.
+    """
+    vocab = replace(vocab, language_codes=_codes(list({*vocab.language_codes, OTHER_LANGUAGE})))
+    releases = dated(new_movies).select("tmdbId", F.col("date").alias("release_date"))
+    return build_features(new_movies, vocab, releases, codes), vocab
+
+
+def build_features(movies_df: DataFrame, vocab: Vocabulary, releases: DataFrame | None = None, codes: DataFrame | None = None) -> DataFrame:
     """Wide feature table, one row per movie.
 
     Columns: ``tmdbId``, ``imdb_id``, the imputed ``release_date``, the numeric
     features (null as 0), the status and language codes, the release decade
     (0 when no date is known), then one 0/1 column per genre and per bigram.
+    ``releases`` (``tmdbId, release_date``) and status ``codes`` are worked out from the movies unless given.
     """
-    imputed = impute_release_dates(movies_df, {"mean_year": vocab.mean_year, "max_year": vocab.max_year})
+    imputed = releases if releases is not None else impute_release_dates(movies_df, {"mean_year": vocab.mean_year, "max_year": vocab.max_year})
     lang = language_bucket(vocab.languages)
     norm_overview = normalize_text("overview")
     cols = [
@@ -386,7 +421,7 @@ def build_features(movies_df: DataFrame, vocab: Vocabulary) -> DataFrame:
     ]
     flags = [contains_flag(F.col("genres"), g) for g in vocab.genres] + [contains_flag(norm_overview, b) for b in vocab.bigrams]
     cols += [flag.alias(name) for flag, name in zip(flags, vocab.flag_columns())]
-    statuses = impute_encode_status(movies_df, vocab.status_mode).select("tmdbId", F.coalesce("status", F.lit(0)).alias("status"))
+    statuses = impute_encode_status(movies_df, vocab.status_mode, codes).select("tmdbId", F.coalesce("status", F.lit(0)).alias("status"))
     wide = movies_df.select(*cols).join(imputed.select("tmdbId", "release_date"), "tmdbId").join(statuses, "tmdbId")
     wide = wide.withColumn("year", F.coalesce(nearest_decade(F.year("release_date")), F.lit(0)))
     return wide.select("tmdbId", "imdb_id", "release_date", *BASE_FEATURES, *map(named, vocab.flag_columns()))

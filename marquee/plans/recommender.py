@@ -5,6 +5,9 @@ name a user and a movie and carry a rating. A prediction is the dot product
 of a user's and a movie's factors, not clipped; it is NaN when either side
 has no factor (cold start), and evaluation leaves those rows out.
 
+MLlib takes ids of 32 bits. Where the ratings name longer ones, users and movies
+are numbered first; the numbers belong to the model and are saved with it.
+
 Tuning fits many models on the same cached split. The fits are independent
 Spark jobs, so up to ``parallelism`` of them are submitted at once (eight by default) from
 driver threads and share the cluster; each model is released after scoring.
@@ -13,24 +16,28 @@ driver threads and share the cluster; each model is released after scoring.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from marquee.operators.metrics import finite, rmse
 from marquee.operators.split import fold_column, split_column
-from marquee.operators.topk import top_k_per_group
-from marquee.sources.ratings import usable_ratings
+from marquee.operators.topk import global_rank, top_k_per_group
 from marquee.session import ensure_checkpoint_dir
+from marquee.sources.ratings import usable_ratings
+from marquee.sources.sinks import exists
 
 DEFAULT_SEED = 42
-RATINGS_PER_BLOCK, LEAST_BLOCKS = 200_000, 8
+#: Ratings that one block of users and one block of movies have in common, on average.
+RATINGS_PER_PAIR, LEAST_BLOCKS = 20_000, 8
+SHORT = 1 << 31
 FACTOR_RANK, FACTOR_ITER, FACTOR_REG = 10, 10, 0.1
 SEARCH_GRID = {"rank": [8, 10, 12, 15], "max_iter": [5, 10, 20], "reg_param": [0.05, 0.1, 0.2, 0.5]}
 CV_GRID = {"rank": [1, 5, 10], "max_iter": [5, 20], "reg_param": [0.05, 0.1, 0.5]}
@@ -73,32 +80,93 @@ def estimator(setting: Setting, seed: int = DEFAULT_SEED, cold_start: str = "nan
     return als
 
 
-def fit(train: DataFrame, setting: Setting = Setting(FACTOR_RANK, FACTOR_ITER, FACTOR_REG), seed: int = DEFAULT_SEED, blocks: int | None = None) -> ALSModel:
-    ensure_checkpoint_dir(train.sparkSession)
-    return estimator(setting, seed, blocks=blocks or rating_blocks(train)).fit(train)
+@dataclass(frozen=True)
+class IdNumbers:
+    """Tables ``id, number`` of the users and the movies; without them, ids are their own numbers."""
 
+    users: DataFrame | None = None
+    movies: DataFrame | None = None
 
-def rating_blocks(train: DataFrame) -> int:
-    """Blocks of users and of movies, by the number of ratings alone: the factors depend on it, so the cluster must not."""
-    return max(LEAST_BLOCKS, -(-train.count() // RATINGS_PER_BLOCK))
+    def _replaced(self, rows: DataFrame, old: str, new: str) -> DataFrame:
+        if self.users is None:
+            return rows
+        columns = rows.columns
+        for name, table in (("userId", self.users), ("movieId", self.movies)):
+            if name in columns:
+                rows = rows.join(table.select(F.col(old).alias(name), F.col(new).alias("_new")), name).drop(name).withColumnRenamed("_new", name)
+        return rows.select(*columns)
 
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """The rows with numbers for ``userId`` and ``movieId``, where they have these columns."""
+        return self._replaced(rows, "id", "number")
 
-def factors(model: ALSModel) -> DataFrame:
-    """``(side, id, features)`` for every user and movie factor vector."""
-    users = model.userFactors.select(F.lit("user").alias("side"), F.col("id").cast("bigint").alias("id"), "features")
-    items = model.itemFactors.select(F.lit("movie").alias("side"), F.col("id").cast("bigint").alias("id"), "features")
-    return users.unionByName(items)
+    def decode(self, rows: DataFrame) -> DataFrame:
+        return self._replaced(rows, "number", "id")
+
+
+@dataclass(frozen=True)
+class RatingModel:
+    """A fitted model, and the numbers by which it knows users and movies."""
 
+    als: ALSModel
+    ids: IdNumbers = IdNumbers()
 
-def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
-    """Add ``prediction`` (float) to every row; NaN for a null, unseen or cold id.
+    def user_factors(self) -> DataFrame:
+        return self.ids.decode(self.als.userFactors.select(F.col("id").cast("bigint").alias("userId"), "features"))
 
-    MLlib's factors have 32-bit ids, so a longer id is an unseen one.
+    def movie_factors(self) -> DataFrame:
+        return self.ids.decode(self.als.itemFactors.select(F.col("id").cast("bigint").alias("movieId"), "features"))
+
+    def save(self, path: str) -> None:
+        self.als.write().overwrite().save(path)
+        if self.ids.users is not None:
+            self.ids.users.write.parquet(f"{path}/user_numbers")
+            self.ids.movies.write.parquet(f"{path}/movie_numbers")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RatingModel:
+        ids = IdNumbers()
+        if exists(spark, f"{path}/user_numbers"):
+            ids = IdNumbers(spark.read.parquet(f"{path}/user_numbers"), spark.read.parquet(f"{path}/movie_numbers"))
+        return cls(ALSModel.load(path), ids)
+
+
+def _numbered(rows: DataFrame, column: str) -> DataFrame:
+    return global_rank(rows.select(F.col(column).alias("id")).distinct(), [F.col("id")], "number").checkpoint()
+
+
+def measured(train: DataFrame) -> tuple[IdNumbers, int]:
+    """Numbers for the ids of the training rows if they are too long, and how many blocks to fit them in.
+
+    There are as many blocks of users as of movies. Their product grows with the ratings, whatever the cluster: the
+    factors depend on the blocks.
     """
-    known = F.coalesce(F.col("userId").try_cast("int").isNotNull() & F.col("movieId").try_cast("int").isNotNull(), F.lit(False))
-    scored = model.transform(pairs.where(known)).withColumn("prediction", F.col("prediction").cast("float"))
-    missing = pairs.where(~known).withColumn("prediction", F.lit(float("nan")).cast("float"))
-    return scored.unionByName(missing)
+    ensure_checkpoint_dir(train.sparkSession)
+    n, *ends = train.agg(F.count("*"), *(side(c) for c in ("userId", "movieId") for side in (F.min, F.max))).first()
+    short = all(end is None or -SHORT <= end < SHORT for end in ends)
+    ids = IdNumbers() if short else IdNumbers(_numbered(train, "userId"), _numbered(train, "movieId"))
+    return ids, max(LEAST_BLOCKS, math.ceil(math.sqrt(n / RATINGS_PER_PAIR)))
+
+
+def fit(train: DataFrame, setting: Setting = Setting(FACTOR_RANK, FACTOR_ITER, FACTOR_REG), seed: int = DEFAULT_SEED) -> RatingModel:
+    ids, blocks = measured(train)
+    return RatingModel(estimator(setting, seed, blocks=blocks).fit(ids.encode(train)), ids)
+
+
+def factors(model: RatingModel) -> DataFrame:
+    """``(side, id, features)`` for every user and movie factor vector."""
+    users = model.user_factors().select(F.lit("user").alias("side"), F.col("userId").alias("id"), "features")
+    return users.unionAll(model.movie_factors().select(F.lit("movie"), "movieId", "features"))
+
+
+def predict(model: RatingModel, pairs: DataFrame) -> DataFrame:
+    """Add ``prediction`` (float) to every row; NaN for a null, unseen or cold id."""
+    users = model.user_factors().select(F.col("userId").alias("_user"), F.col("features").alias("_of_user"))
+    movies = model.movie_factors().select(F.col("movieId").alias("_movie"), F.col("features").alias("_of_movie"))
+    both = pairs.join(users, F.col("userId") == F.col("_user"), "left").join(movies, F.col("movieId") == F.col("_movie"), "left")
+    dot = F.aggregate(F.zip_with("_of_user", "_of_movie", lambda u, m: u * m), F.lit(0.0), lambda total, x: total + x)
+    prediction = F.when(F.col("_user").isNotNull() & F.col("_movie").isNotNull(), dot).otherwise(float("nan"))
+    return both.select(*(pairs[c] for c in pairs.columns), prediction.cast("float").alias("prediction"))
 
 
 def split_usable(ratings: DataFrame, seed: int = DEFAULT_SEED, test_fraction: float = 0.15) -> DataFrame:
@@ -147,11 +215,9 @@ def error_by_activity(ratings: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     )
 
 
-def _score_settings(train: DataFrame, test: DataFrame, settings: Sequence[Setting], seed: int, parallelism: int, cold_start: str = "nan") -> list[float]:
-    blocks = rating_blocks(train)
-
+def _score_settings(train: DataFrame, test: DataFrame, settings: Sequence[Setting], seed: int, parallelism: int, blocks: int) -> list[float]:
     def one(s: Setting) -> float:
-        model = estimator(s, seed, cold_start=cold_start, blocks=blocks).fit(train)
+        model = estimator(s, seed, blocks=blocks).fit(train)
         value = rmse(model.transform(test))
         return float("nan") if value is None else value
 
@@ -172,13 +238,14 @@ def _first_best(scores: Sequence[float]) -> int:
 def grid_search(ratings: DataFrame, spec: dict = SEARCH_GRID, seed: int = DEFAULT_SEED, test_fraction: float = 0.15, parallelism: int = 8) -> DataFrame:
     """Hold-out RMSE of every setting on one seeded split; ``is_best`` marks the first minimum."""
     spark = ratings.sparkSession
-    ensure_checkpoint_dir(spark)
     tagged = split_usable(ratings, seed, test_fraction)
+    ids, blocks = measured(tagged)
+    tagged = ids.encode(tagged)
     train = tagged.where("split = 'train'").drop("split").persist()
     test = tagged.where("split = 'test'").drop("split").persist()
     try:
         settings = grid(spec)
-        scores = _score_settings(train, test, settings, seed, parallelism)
+        scores = _score_settings(train, test, settings, seed, parallelism, blocks)
     finally:
         train.unpersist()
         test.unpersist()
@@ -190,17 +257,17 @@ def grid_search(ratings: DataFrame, spec: dict = SEARCH_GRID, seed: int = DEFAUL
 def repeated_holdout(ratings: DataFrame, setting: Setting = Setting(15, 20, 0.05), runs: int = 5, seed: int = DEFAULT_SEED, test_fraction: float = 0.2, parallelism: int = 8) -> DataFrame:
     """RMSE over ``runs`` independent seeded 4:1 splits (test sets may overlap; not k-fold)."""
     spark = ratings.sparkSession
-    ensure_checkpoint_dir(spark)
-    usable = training_rows(ratings).persist()
-    blocks = rating_blocks(usable)
+    usable = training_rows(ratings)
+    ids, blocks = measured(usable)
+    usable = ids.encode(usable).persist()
 
     def one(run: int):
         tagged = usable.withColumn("split", split_column(["userId", "movieId"], seed + run, test_fraction))
         train = tagged.where("split = 'train'").drop("split")
         test = tagged.where("split = 'test'").drop("split")
         model = estimator(setting, seed + run, blocks=blocks).fit(train)
-        scored = model.transform(test).na.drop()
-        return run, train.count(), test.count(), rmse(scored) or float("nan")
+        error = rmse(model.transform(test).na.drop())
+        return run, train.count(), test.count(), float("nan") if error is None else error
 
     try:
         if parallelism <= 1:
@@ -221,12 +288,12 @@ def cross_validate(ratings: DataFrame, spec: dict = CV_GRID, folds: int = 10, se
     table and the held-out RMSE of the refitted winner.
     """
     spark = ratings.sparkSession
-    ensure_checkpoint_dir(spark)
-    tagged = split_usable(ratings, seed, 0.10)
-    outer = tagged.where("split = 'train'").drop("split").withColumn("fold", fold_column(["userId", "movieId"], seed + 1, folds)).persist()
+    tagged = split_usable(ratings, seed, 0.10).withColumn("fold", fold_column(["userId", "movieId"], seed + 1, folds))
+    ids, blocks = measured(tagged)
+    tagged = ids.encode(tagged)
+    outer = tagged.where("split = 'train'").drop("split").persist()
     held = tagged.where("split = 'test'").drop("split")
     settings = grid(spec)
-    blocks = rating_blocks(outer)
     tasks = [(s, f) for s in settings for f in range(folds)]
 
     def one(task):
@@ -258,8 +325,8 @@ def cross_validate(ratings: DataFrame, spec: dict = CV_GRID, folds: int = 10, se
 # ---------------------------------------------------------------- recommendations
 
 
-def recommend(model: ALSModel, rated: DataFrame, k: int = 10) -> DataFrame:
-    """Each user's ``k`` unrated movies with the highest predicted rating.
+def recommend(model: RatingModel, rated: DataFrame, k: int = 10, only: DataFrame | None = None) -> DataFrame:
+    """Each user's ``k`` unrated movies with the highest predicted rating; ``only`` for the users it lists, if given.
 
     A user who rated ``r`` movies needs the ``k + r`` best-scored movies to be
     sure ``k`` unrated ones remain. Users are grouped by the power of two just
@@ -268,21 +335,23 @@ def recommend(model: ALSModel, rated: DataFrame, k: int = 10) -> DataFrame:
     count stays within twice the rating count plus ``k`` per user. Rated movies
     are then removed by an anti-join and the final ``k`` picked per user.
     """
-    spark = model.userFactors.sparkSession
-    rated_pairs = rated.select("userId", "movieId").distinct()
+    spark = rated.sparkSession
+    rated_pairs = model.ids.encode(rated.select("userId", "movieId").distinct())
     counts = rated_pairs.groupBy("userId").agg(F.count(F.lit(1)).alias("n_rated"))
     users = (
-        model.userFactors.select(F.col("id").cast("bigint").alias("userId"))
+        model.als.userFactors.select(F.col("id").cast("bigint").alias("userId"))
         .join(counts, "userId", "left")
         .select("userId", F.coalesce(F.col("n_rated"), F.lit(0)).alias("n_rated"))
         .withColumn("bucket", F.when(F.col("n_rated") == 0, 0).otherwise(F.ceil(F.log2(F.col("n_rated"))).cast("int")))
     )
+    if only is not None:
+        users = users.join(model.ids.encode(only.select("userId")), "userId", "left_semi")
     buckets = [r.bucket for r in users.select("bucket").distinct().collect()]
     parts = []
     for b in sorted(buckets):
         subset = users.where(F.col("bucket") == b).select(F.col("userId").cast("int").alias("userId"))
         need = k + (0 if b == 0 else 2**b) + (1 if b == 0 else 0)
-        recs = model.recommendForUserSubset(subset, need)
+        recs = model.als.recommendForUserSubset(subset, need)
         parts.append(
             recs.select(F.col("userId").cast("bigint").alias("userId"), F.explode("recommendations").alias("r")).select(
                 "userId", F.col("r.movieId").cast("bigint").alias("movieId"), F.col("r.rating").cast("float").alias("prediction")
@@ -295,7 +364,27 @@ def recommend(model: ALSModel, rated: DataFrame, k: int = 10) -> DataFrame:
         cand = cand.unionByName(p)
     cand = cand.join(rated_pairs, ["userId", "movieId"], "left_anti")
     ranked = top_k_per_group(cand, ["userId"], [F.col("prediction").desc(), F.col("movieId").asc()], k)
-    return ranked.select("userId", "rank", "movieId", "prediction")
+    return model.ids.decode(ranked.select("userId", "rank", "movieId", "prediction"))
+
+
+LOWEST, HIGHEST = 0.5, 5.0
+
+
+def complete_scores(model: RatingModel, requests: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``userId, movieId, rating, source``: a rating for every request, whatever is known about it.
+
+    ``source`` says where it comes from: the model, or the mean of the movie, of the user, or of all ratings. A null id
+    is an unknown one. Ratings are clipped to the scale.
+    """
+    usable = training_rows(ratings)
+    movies = usable.groupBy("movieId").agg(F.avg("rating").alias("movie_mean"))
+    users = usable.groupBy("userId").agg(F.avg("rating").alias("user_mean"))
+    scored = predict(model, requests.select("userId", "movieId")).join(movies, "movieId", "left").join(users, "userId", "left")
+    u, m = F.col("user_mean").isNotNull(), F.col("movie_mean").isNotNull()
+    source = F.when(u & m, "model").when(m, "movie").when(u, "user").otherwise("overall")
+    overall = F.lit(usable.agg(F.avg("rating")).first()[0]).cast("double")
+    rating = F.when(u & m, F.col("prediction").cast("double")).otherwise(F.coalesce("movie_mean", "user_mean", overall))
+    return scored.select("userId", "movieId", F.greatest(F.lit(LOWEST), F.least(F.lit(HIGHEST), rating)).alias("rating"), source.alias("source"))
 
 
 def cold_start_categories(requests: DataFrame, ratings: DataFrame) -> DataFrame:

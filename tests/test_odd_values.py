@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee import tables
 from marquee.functions.dates import catalogue_id, parse_date, rating_time
-from marquee.functions.literals import literal_names
+from marquee.functions.literals import literal_names, record_count
 from marquee.jobs import catalogue, models, ratings
 from marquee.operators.peers import substring_matches
 from marquee.plans import features, ratings_stats, recommender, similarity_jobs
@@ -135,3 +135,36 @@ def test_requests_with_long_or_missing_ids_get_no_prediction(spark):
     pairs = spark.createDataFrame([(1, 2), (3_000_000_000, 2), (1, -3_000_000_000), (None, 1), (1, 99)], "userId long, movieId long")
     found = [(r.userId, r.movieId) for r in recommender.predict(model, pairs).collect() if r.prediction == r.prediction]
     assert found == [(1, 2)]
+
+
+def test_models_take_ids_of_any_length(spark, tmp_path):
+    long = 3_000_000_000
+    rated = spark.createDataFrame([(long + u, m - 2**40, float(1 + (u + m) % 5)) for u in range(12) for m in range(12) if (u + m) % 3], "userId long, movieId long, rating double")
+    model = recommender.fit(rated, recommender.Setting(4, 5, 0.1))
+    assert {r.id for r in recommender.factors(model).where("side = 'user'").collect()} == {long + u for u in range(12)}
+    pairs = spark.createDataFrame([(long, 1 - 2**40), (long, 1), (0, 0)], "userId long, movieId long")
+    model.save(f"{tmp_path}/model")
+    before, after = (recommender.predict(m, pairs).collect() for m in (model, recommender.RatingModel.load(spark, f"{tmp_path}/model")))
+    assert [(r.userId, r.movieId) for r in before if r.prediction == r.prediction] == [(long, 1 - 2**40)]
+    assert {r.userId: str(r.prediction) for r in before} == {r.userId: str(r.prediction) for r in after}
+    seen = {(r.userId, r.movieId) for r in rated.collect()}
+    best = recommender.recommend(model, rated, 3).collect()
+    assert len(best) == 36 and not seen & {(r.userId, r.movieId) for r in best}
+    feed = rated.withColumn("timestamp", F.lit("0"))
+    spec = {"rank": [2], "max_iter": [2], "reg_param": [0.1]}
+    assert recommender.grid_search(feed, spec).first().rmse > 0
+    assert recommender.repeated_holdout(feed, recommender.Setting(2, 2, 0.1), runs=1).first().rmse > 0
+
+
+def test_whole_numbers_in_text_keep_every_digit(spark, tmp_path):
+    lines = ["userId,movieId,rating,timestamp", "9007199254740993.0,862.0,4.5,1", "12,1e3,NaN,", "1.5,x,NA, 7 ", "99999999999999999999,,,"]
+    (tmp_path / "movie_ratings.csv").write_text("\n".join(lines))
+    got = [tuple(r) for r in tables.ratings(spark, str(tmp_path)).collect()]
+    assert got[0] == (9007199254740993, 862, 4.5, "1") and got[1][:2] == (12, 1000) and got[1][2] != got[1][2]
+    assert got[2:] == [(None, None, None, " 7 "), (None, None, None, None)]
+
+
+def test_escapes_that_name_no_character_make_a_list_unreadable(spark):
+    texts = [r"[{'name': 'a\UFFFFFFFF'}]", r"[{'name': 'a\U0001F600\U000000e9\u00e9'}]", r"[{'name': 'a\\UFFFFFFFF'}]", r"[{'name': '\U123'}]"]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", literal_names("t"), record_count("t")).orderBy("i").collect()
+    assert [tuple(r)[1:] for r in got] == [(None, None), (["a\U0001F600éé"], 1), (["a\\UFFFFFFFF"], 1), (None, None)]
