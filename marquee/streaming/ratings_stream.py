@@ -21,12 +21,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import utc_date
-from marquee.operators.latest import LatestRatingsTable, VersionedTable
+from marquee.operators.bucketed import BucketedTable
+from marquee.operators.latest import LatestRatingsTable
 from marquee.operators.topk import top_k_per_group
 from marquee.sources.ratings import RATINGS_SCHEMA, classify, clean_ratings, timed_valid_ratings
 from marquee.sources.sinks import is_file, list_dirs
 
 SESSION_GAP_SECONDS = 1800
+#: A backlog of files is worked off in batches of this many.
+FILES_PER_BATCH = 1000
+#: The rows behind the sessions are kept in this many folders by user.
+USER_BUCKETS = 16
 
 
 def read_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -35,9 +40,7 @@ def read_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     A file stream watches a folder, so a single-file feed is read as its
     folder filtered to that file's name.
     """
-    reader = spark.readStream.schema(RATINGS_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(RATINGS_SCHEMA).option("maxFilesPerTrigger", files_per_batch or FILES_PER_BATCH)
     if is_file(spark, source):
         folder, _, name = source.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder or "/")
@@ -106,33 +109,31 @@ def latest(spark: SparkSession, source: str, out: str, files_per_batch: int | No
 # ---------------------------------------------------------------- daily counts and trending
 
 
+def replaced(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """The new rows, and the old ones whose key none of them has."""
+    return old.join(new.select(*key).distinct(), key, "left_anti").unionByName(new)
+
+
 def daily_counts(spark: SparkSession, source: str, out: str, k: int = 10, files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Per (UTC day, movie) counts and means, and the top ``k`` movies of each day."""
-    counts_table = VersionedTable(spark, f"{out}/daily")
-    trend_table = VersionedTable(spark, f"{out}/trending")
+    counts_table = BucketedTable(spark, f"{out}/daily", ["day"])
+    trend_table = BucketedTable(spark, f"{out}/trending", ["day"])
     timed = timed_valid_ratings(read_stream(spark, source, files_per_batch)).where(F.col("rated_at").isNotNull())
     agg = timed.groupBy(utc_date("rated_at").alias("day"), "movieId").agg(
         F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("rating_sum")
     )
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        if trend_table.latest_version() is not None and trend_table.latest_version() >= batch_id:
+        if trend_table.has(batch_id):
             return
-        prev_v = counts_table.latest_version(before=batch_id)
-        upd = updated.select("day", "movieId", "ratings", (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))
-        if prev_v is None:
-            merged = upd
-        else:
-            merged = counts_table.read(prev_v).join(upd.select("day", "movieId"), ["day", "movieId"], "left_anti").unionByName(upd)
-        merged = counts_table.write(merged, batch_id)
-        days = upd.select("day").distinct()
-        fresh = top_k_per_group(
-            merged.join(days, "day", "left_semi"), ["day"], [F.col("ratings").desc(), F.col("movieId").asc()], k, salt_of=F.col("movieId")
-        ).select("day", "rank", "movieId", "ratings")
-        trend_v = trend_table.latest_version(before=batch_id)
-        if trend_v is not None:
-            fresh = trend_table.read(trend_v).join(days, "day", "left_anti").unionByName(fresh)
-        trend_table.write(fresh, batch_id)
+        upd = updated.select("day", "movieId", "ratings", (F.col("rating_sum") / F.col("ratings")).alias("mean_rating")).persist()
+        try:
+            counts_table.update(upd, batch_id, lambda old, new: replaced(old, new, ["day", "movieId"]))
+            touched = counts_table.read_beside(upd, batch_id).join(upd.select("day").distinct(), "day", "left_semi")
+            fresh = top_k_per_group(touched, ["day"], [F.col("ratings").desc(), F.col("movieId").asc()], k, salt_of=F.col("movieId"))
+            trend_table.update(fresh.select("day", "rank", "movieId", "ratings"), batch_id, lambda old, new: replaced(old, new, ["day"]))
+        finally:
+            upd.unpersist()
 
     _run(agg, handle, f"{out}/_checkpoint", output_mode="update")
     empty_counts = "day date, movieId bigint, ratings bigint, mean_rating double"
@@ -175,21 +176,21 @@ def sessionize(timed: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
 
 def sessions(spark: SparkSession, source: str, out: str, files_per_batch: int | None = None) -> DataFrame:
     rows_table = f"{out}/rows"
-    sess_table = VersionedTable(spark, f"{out}/sessions")
+    sess_table = BucketedTable(spark, f"{out}/sessions", ["userId"])
+    bucket = F.pmod(F.xxhash64("userId"), F.lit(USER_BUCKETS)).cast("int").alias("bucket")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if sess_table.latest_version() is not None and sess_table.latest_version() >= batch_id:
+        if sess_table.has(batch_id):
             return
-        timed = timed_valid_ratings(batch).where(F.col("rated_at").isNotNull()).select("userId", "rated_at")
-        timed.write.mode("overwrite").parquet(f"{rows_table}/batch={batch_id}")
+        timed = timed_valid_ratings(batch).where(F.col("rated_at").isNotNull()).select("userId", "rated_at", bucket)
+        timed.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{rows_table}/batch={batch_id}")
+        timed = spark.read.schema("userId bigint, rated_at timestamp, bucket int").parquet(f"{rows_table}/batch={batch_id}")
+        users = timed.select("userId", "bucket").distinct()
+        touched = [r.bucket for r in users.select("bucket").distinct().collect()]
         parts = [p for p in _batches(spark, rows_table) if int(p.rsplit("=", 1)[1]) <= batch_id]
-        all_rows = spark.read.option("basePath", rows_table).parquet(*parts).select("userId", "rated_at")
-        users = timed.select("userId").distinct()
-        fresh = sessionize(all_rows.join(users, "userId", "left_semi"))
-        prev = sess_table.latest_version(before=batch_id)
-        if prev is not None:
-            fresh = sess_table.read(prev).join(users, "userId", "left_anti").unionByName(fresh)
-        sess_table.write(fresh, batch_id)
+        rows = spark.read.schema("userId bigint, rated_at timestamp, batch bigint, bucket int").option("basePath", rows_table).parquet(*parts)
+        fresh = sessionize(rows.where(F.col("bucket").isin(touched)).join(users, "userId", "left_semi"))
+        sess_table.update(fresh, batch_id, lambda old, new: replaced(old, new, ["userId"]))
 
     _run(read_stream(spark, source, files_per_batch), handle, f"{out}/_checkpoint")
     return sess_table.read() or spark.createDataFrame([], "userId bigint, session_start timestamp, session_end timestamp, ratings bigint")

@@ -120,3 +120,18 @@ def test_regression_baseline_beats_the_mean_on_held_out_rows(spark, small_dir):
     mean = sum(train) / len(train)
     mean_rmse = math.sqrt(sum((v - mean) ** 2 for v in test) / len(test))
     assert 0 < report.test_rmse < mean_rmse
+
+
+@pytest.mark.parametrize("job", [streams.stream_latest_ratings, streams.stream_movie_daily_counts, streams.stream_trending_movies_daily, streams.stream_user_sessions])
+def test_streams_survive_restarts(spark, small_dir, tmp_path, job):
+    """The feed arrives in three drops with a stop after each, and a last run finds no news; one run over all of it gives the same."""
+    feed = tmp_path / "movie_ratings.parquet"
+    for i, part in enumerate(tables.ratings(spark, small_dir).randomSplit([0.6, 0.3, 0.1], seed=3)):
+        part.coalesce(1).write.parquet(f"{tmp_path}/drop{i}")
+        feed.mkdir(exist_ok=True)
+        for file in (tmp_path / f"drop{i}").glob("*.parquet"):
+            (feed / f"{i}-{file.name}").write_bytes(file.read_bytes())
+        job(spark, str(tmp_path), out=f"{tmp_path}/out")
+    tables_of_both = job(spark, str(tmp_path), out=f"{tmp_path}/out"), job(spark, small_dir)
+    resumed, whole = (sorted(repr([round(v, 9) if isinstance(v, float) else v for v in r]) for r in df.collect()) for df in tables_of_both)
+    assert resumed == whole
