@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
+from marquee.sources.records import read_csv_records
 from marquee.sources.sinks import CSV_OPTIONS
 
 
@@ -21,9 +22,11 @@ def read_typed(spark: SparkSession, path: str, fmt: str, schema: StructType | st
     """The declared columns, found by name whatever their order; a value that doesn't fit its type is null.
 
     CSV files need a header and are read as text first; an empty value there is null. With ``multiline``,
-    quoted values may hold line breaks, but then one task reads a whole file.
+    quoted values may hold line breaks.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=multiline) if fmt == "csv" else spark.read
-    table = reader.format(fmt).load(path)
+    if fmt == "csv":
+        table = read_csv_records(spark, path) if multiline else spark.read.options(**CSV_OPTIONS).csv(path)
+    else:
+        table = spark.read.format(fmt).load(path)
     return table.select(*(converted(F.col(f.name), table.schema[f.name].dataType, f.dataType).alias(f.name) for f in schema.fields))
