@@ -112,7 +112,7 @@ def test_regression_baseline_beats_the_mean_on_held_out_rows(spark, small_dir):
     report = models.regression_baseline(spark, small_dir).collect()[0]
     assert report.train_rows + report.test_rows == table.count()
     assert report.reg_param in reg.REG_CHOICES
-    side = split_column(["userId", "movieId", F.col("features").cast("string"), "rating"], reg.DEFAULT_SEED, 0.2)
+    side = split_column(reg.ROW_KEY, reg.DEFAULT_SEED, 0.2)
     rows = [(r._side, r.rating) for r in table.select(side.alias("_side"), "rating").collect()]
     train = [v for s, v in rows if s == "train"]
     test = [v for s, v in rows if s == "test"]
