@@ -1,6 +1,7 @@
 """Licence notices by a positional index of rare words.
 
-The notices' words are weighed by how few documents of the corpus hold them,
+Short notices are indexed whole, licence texts by paragraph, so that a file
+with part of a licence is found too. The notices' words are weighed by how few documents of the corpus hold them,
 and the rarest of each notice become its postings: word and place. Every such
 word in a file votes for the place where the notice would begin; a place on
 which enough of a notice's rare words agree is a candidate, and the notice
@@ -23,21 +24,79 @@ from marquee.tables import read_table
 #: Phrases that alone prove a licence, and its label.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-#: Well-known notices: label, wording, and the key phrases that must stand in the file.
+#: Well-known notices, and paragraphs of licence texts: label, wording, and the key phrases that must stand in the file.
 NOTICES: tuple[tuple[str, str, tuple[str, ...]], ...] = (
     ("agpl-3", "licensed under the gnu affero general public license version 3", ("gnu affero general public license", "version 3")),
     ("all-rights-reserved", "all rights reserved", ("all rights reserved",)),
     ("apache-2", "licensed under the apache license version 2 0", ("apache license",)),
+    (
+        "apache-2",
+        "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis "
+        "without warranties or conditions of any kind either express or implied",
+        ("software distributed under the license is distributed on an as is basis",),
+    ),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", ("redistribution and use in source and binary forms",)),
+    (
+        "bsd",
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+        ("redistributions of source code must retain the above copyright notice",),
+    ),
+    (
+        "bsd",
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+        "in the documentation and or other materials provided with the distribution",
+        ("redistributions in binary form must reproduce the above copyright notice",),
+    ),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", ("creative commons attribution 4 0",)),
     ("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
     ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license", ("creative commons attribution sharealike",)),
     ("gpl-2", "licensed under the gnu general public license version 2", ("gnu general public license", "version 2")),
     ("gpl-3", "licensed under the gnu general public license version 3", ("gnu general public license", "version 3")),
+    (
+        "gpl-2",
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software "
+        "foundation either version 2 of the license or at your option any later version",
+        ("terms of the gnu general public license", "either version 2 of the license"),
+    ),
+    (
+        "gpl-3",
+        "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software "
+        "foundation either version 3 of the license or at your option any later version",
+        ("terms of the gnu general public license", "either version 3 of the license"),
+    ),
+    (
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided "
+        "that the above copyright notice and this permission notice appear in all copies",
+        ("for any purpose with or without fee is hereby granted",),
+    ),
     ("lgpl-3", "licensed under the gnu lesser general public license version 3", ("gnu lesser general public license", "version 3")),
     ("mit", "released under the mit license", ("mit license",)),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", ("permission is hereby granted free of charge",)),
+    (
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
+        "the software to deal in the software without restriction",
+        ("permission is hereby granted free of charge",),
+    ),
+    (
+        "mit",
+        "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
+        ("shall be included in all copies or substantial portions of the software",),
+    ),
+    (
+        "mit",
+        "in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in an action of "
+        "contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software",
+        ("in no event shall the authors or copyright holders be liable",),
+    ),
     ("mpl-2", "subject to the terms of the mozilla public license version 2 0", ("mozilla public license",)),
+    ("unlicense", "this is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
+    (
+        "zlib",
+        "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any "
+        "damages arising from the use of this software",
+        ("in no event will the authors be held liable for any damages",),
+    ),
 )
 
 #: Rare words of a notice that are indexed, and the share of them that must agree on its place.

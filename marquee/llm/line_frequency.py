@@ -22,6 +22,8 @@ from marquee.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 #: Most line hashes (8 bytes each) that are sent to every executor; more are joined by a shuffle.
 BROADCAST_LINES = 1_000_000
+#: A line of this many words is template text if so many documents of a host hold it, whatever their share.
+LONG_LINE, MAX_DOCS = 5, 1000
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -59,26 +61,28 @@ def _repeat_words(words: Column) -> Column:
     return _let(_let(F.sort_array(F.array_compact(windows)), repeated), covered)
 
 
-def frequent_lines(docs: DataFrame, *, max_share: float = 0.01, min_docs: int = 10) -> DataFrame:
+def frequent_lines(docs: DataFrame, *, max_share: float = 0.01, min_docs: int = 10, max_docs: int = MAX_DOCS) -> DataFrame:
     """``source, lines``: per host, the hashes of lines held by more than ``max_share`` of its documents and by over ``min_docs``.
 
-    Documents are told apart by ``doc_id``.
+    Lines of five words or more are also frequent once over ``max_docs`` documents of the host hold them, however
+    large it is. Documents are told apart by ``doc_id``.
     """
-    lines = docs.select("source", "doc_id", F.explode(F.array_distinct(F.transform(_lines(), _line_hash))).alias("line"))
-    held = lines.groupBy("source", "line").agg(F.count_distinct("doc_id").alias("docs")).where(F.col("docs") > min_docs)
+    keyed = F.transform(_lines(), lambda line: F.struct(_line_hash(line).alias("line"), (F.regexp_count(line, F.lit(WORD)) >= LONG_LINE).alias("long")))
+    lines = docs.select("source", "doc_id", F.explode(F.array_distinct(keyed)).alias("of")).select("source", "doc_id", "of.line", "of.long")
+    held = lines.groupBy("source", "line", "long").agg(F.count_distinct("doc_id").alias("docs")).where(F.col("docs") > min_docs)
     hosts = docs.groupBy(F.col("source").alias("host")).agg(F.count_distinct("doc_id").alias("host_docs"))
-    above = held.join(hosts, F.col("source").eqNullSafe(F.col("host"))).where(F.col("docs") > max_share * F.col("host_docs"))
+    above = held.join(hosts, F.col("source").eqNullSafe(F.col("host"))).where((F.col("docs") > max_share * F.col("host_docs")) | F.col("long") & (F.col("docs") > max_docs))
     return above.groupBy("source").agg(F.collect_list("line").alias("lines"))
 
 
-def judge_documents(docs: DataFrame, *, max_share: float = 0.01, min_docs: int = 10, most_removed: float = 0.5) -> DataFrame:
+def judge_documents(docs: DataFrame, *, max_share: float = 0.01, min_docs: int = 10, max_docs: int = MAX_DOCS, most_removed: float = 0.5) -> DataFrame:
     """All columns of the documents with their counts and verdict in ``rules`` and what is left of the text in ``clean_text``.
 
     ``rules`` holds ``n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, n_removed_words, base_failed, kept``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    frequent = frequent_lines(docs, max_share=max_share, min_docs=min_docs).select(F.col("source").alias("host"), F.col("lines").alias("frequent")).checkpoint()
+    frequent = frequent_lines(docs, max_share=max_share, min_docs=min_docs, max_docs=max_docs).select(F.col("source").alias("host"), F.col("lines").alias("frequent")).checkpoint()
     if (frequent.agg(F.sum(F.size("frequent"))).first()[0] or 0) <= BROADCAST_LINES:
         frequent = F.broadcast(frequent)
     joined = docs.join(frequent, docs["source"].eqNullSafe(F.col("host")), "left")

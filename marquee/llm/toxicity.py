@@ -1,10 +1,11 @@
 """Toxicity by a counterfactually regularised classifier.
 
 A logistic model over the distinct words of a text and their beginnings, which
-inflected forms share. Besides the label loss it pays for every change of score that swapping one identity term for another
-(or for a plain word such as "person") makes in a labelled sentence, so a
-group's name cannot stand in for abuse that merely occurs beside it. An L1
-penalty leaves only the words that carry the label.
+inflected forms share. Besides the label loss it pays for every change of
+score that swapping one identity term for another (or for a plain word such as
+"person") makes in a labelled sentence, beginnings included, so a group's name
+cannot stand in for abuse that merely occurs beside it. An L1 penalty leaves
+only the words that carry the label.
 """
 
 from __future__ import annotations
@@ -94,42 +95,45 @@ def fit(
     common = count >= min_texts
     row, col = row[common[inverse]], (np.cumsum(common) - 1)[inverse[common[inverse]]]
     vocabulary = vocabulary[common]
-    swap_from, swap_to, swap_share = _swaps(vocabulary, row, col, len(rows), identity_terms)
+    swap, changed, sign, swap_share = _swaps(vocabulary, row, col, len(rows), identity_terms)
 
-    n, weights, bias = len(rows), np.zeros(len(vocabulary) + 1), 0.0
+    n, weights, bias = len(rows), np.zeros(len(vocabulary)), 0.0
     energy, bias_energy = np.full(len(weights), 1e-8), 1e-8
     for _ in range(steps):
         odds = bias + np.bincount(row, weights[col], n)
         error = sigmoid(odds) - label
         slope = np.bincount(col, error[row], len(weights)) / n
-        change = 2 * swap_penalty * swap_share * (weights[swap_from] - weights[swap_to])
-        slope += np.bincount(swap_from, change, len(weights)) - np.bincount(swap_to, change, len(weights))
-        slope[-1] = 0
+        change = np.bincount(swap, sign * weights[changed], len(swap_share))
+        slope += np.bincount(changed, 2 * swap_penalty * sign * (swap_share * change)[swap], len(weights))
         energy += slope**2
         bias_energy += error.mean() ** 2
         rate = 0.5 / np.sqrt(energy)
         weights -= rate * slope
         weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * l1, 0)
         bias -= 0.5 * error.mean() / np.sqrt(bias_energy)
-    used = np.flatnonzero(weights[:-1])
+    used = np.flatnonzero(weights)
     return ToxicityModel(vocabulary[used], weights[used], float(bias))
 
 
 def _swaps(
     vocabulary: np.ndarray, row: np.ndarray, col: np.ndarray, n_rows: int, terms: Sequence[Sequence[str]]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """What each swap changes: the word lost, the word gained, and the share of texts it applies to.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What swaps change: number of the swap, feature, and 1 if it is lost or -1 if it is gained; then each swap's share of texts.
 
-    A gained word that the vocabulary lacks is the last, weightless one.
+    Both terms' beginnings change with them. Features that the vocabulary lacks have no weight.
     """
-    texts = np.bincount(col, minlength=len(vocabulary) + 1) / n_rows
+    texts = np.bincount(col, minlength=len(vocabulary)) / n_rows
     index = {int(h): i for i, h in enumerate(vocabulary)}
-    out = []
+    changes, share = [], []
     for group in terms:
-        at = [index.get(int(features(t)[0]), len(vocabulary)) for t in group]
-        out += [(a, b, texts[a] / (len(at) - 1)) for a in at for b in at if a != b and a < len(vocabulary)]
-    lost, gained, share = zip(*out) if out else ((), (), ())
-    return np.array(lost, int), np.array(gained, int), np.array(share, float)
+        of = {term: [int(h) for h in features(term)] for term in group}
+        for lost in group:
+            for gained in [t for t in group if t != lost and of[lost][0] in index]:
+                signs = [(h, 1) for h in set(of[lost]) - set(of[gained])] + [(h, -1) for h in set(of[gained]) - set(of[lost])]
+                changes += [(len(share), index[h], sign) for h, sign in sorted(signs) if h in index]
+                share.append(texts[index[of[lost][0]]] / (len(group) - 1))
+    swap, changed, sign = np.array(changes, int).reshape(-1, 3).T
+    return swap, changed, sign, np.array(share, float)
 
 
 def scorer(model: ToxicityModel) -> Callable:
