@@ -77,6 +77,13 @@ def literal_names(c: Column | str) -> Column:
     return F.when(is_list_literal(c), names)
 
 
+def record_name(c: Column | str) -> Column:
+    """The ``name`` of a Python-literal record, if it is text; null for anything else."""
+    text = F.trim(_col(c))
+    as_list = F.when(F.startswith(text, F.lit("{")) & F.endswith(text, F.lit("}")), F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(record_count(as_list) == 1, F.try_element_at(literal_names(as_list), F.lit(-1)))
+
+
 def record_count(c: Column | str) -> Column:
     """Number of records of a valid list literal, else null."""
     c = _col(c)

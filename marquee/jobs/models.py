@@ -18,7 +18,10 @@ from marquee.jobs.catalogue import enriched_ratings
 from marquee.plans import recommender as rec
 from marquee.plans import regression as reg
 from marquee.plans.evaluation import compare_models, hit_rates
-from marquee.session import folder_key, job_dir
+from marquee.plans.ratings_stats import movie_titles
+from marquee.plans.similarity_jobs import current_ratings, recommendation_reasons
+from marquee.session import ensure_checkpoint_dir, folder_key, job_dir
+from marquee.sources.catalogue import dedupe_catalogue
 from marquee.sources.ratings import PAIRS_SCHEMA
 from marquee.sources.sinks import is_complete, read_json_report, write_csv, write_json_report
 
@@ -105,6 +108,31 @@ def recommend_top_movies_per_user(spark: SparkSession, folder: str, k: int = 10,
     return rec.recommend(model, rows, k)
 
 
+def explained_recommendations(spark: SparkSession, folder: str, k: int = 10, min_rating: float = 4.0, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each recommended movie with its reason, the user's own favourite that is most similar to it, and both titles."""
+    recommended = recommend_top_movies_per_user(spark, folder, k, seed).checkpoint()
+    current = current_ratings(tables.ratings(spark, folder)).checkpoint()
+    titles = movie_titles(tables.links(spark, folder), dedupe_catalogue(tables.catalogue(spark, folder))).checkpoint()
+    reasons = recommendation_reasons(recommended, current, min_rating).join(titles, "movieId", "left")
+    reasons = reasons.join(titles.toDF("because_movieId", "because_title"), "because_movieId", "left")
+    return reasons.select("userId", "rank", "movieId", "title", "because_movieId", "because_title", "similarity")
+
+
+def recommend_to_new_users(
+    spark: SparkSession, folder: str, cutoff: str = "2017-01-01", k: int = 10, seed: int = DEFAULT_SEED, out: str | None = None
+) -> DataFrame:
+    """Movies for users who joined on or after ``cutoff`` (UTC), from a model that was trained and saved without them."""
+    ensure_checkpoint_dir(spark)
+    out = out or job_dir(spark, "recommend_to_new_users")
+    current = current_ratings(tables.ratings(spark, folder)).checkpoint()
+    start = F.to_timestamp(F.lit(f"{cutoff} 00:00:00 UTC"), "yyyy-MM-dd HH:mm:ss z")
+    new = current.groupBy("userId").agg(F.min("rated_at").alias("first_at")).where(F.col("first_at") >= start).select("userId").checkpoint()
+    rec.fit(current.join(new, "userId", "left_anti").select("userId", "movieId", "rating"), seed=seed).save(f"{out}/model")
+    model, rated = rec.RatingModel.load(spark, f"{out}/model"), current.join(new, "userId", "left_semi")
+    served = rec.with_users(model, rec.fold_in(model, rated).checkpoint(), f"{out}/new_users")
+    return rec.recommend(served, rated, k).withColumn("prediction", F.col("prediction").cast("double"))
+
+
 def recommendation_hit_rates(spark: SparkSession, folder: str, k: int = 10, min_rating: float = 4.0, seed: int = DEFAULT_SEED) -> DataFrame:
     """How many held-out favourites the model's top ``k`` movies find, against the most rated movies."""
     return hit_rates(tables.ratings(spark, folder), k=k, min_rating=min_rating, seed=seed)

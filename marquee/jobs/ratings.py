@@ -92,6 +92,12 @@ def decade_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stats.decade_rating_stats(tables.ratings(spark, folder), tables.links(spark, folder), movies, decades)
 
 
+def series_reception(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of each film series from part to part, in order of release."""
+    movies = dedupe_catalogue(tables.catalogue(spark, folder))
+    return stats.series_reception(tables.ratings(spark, folder), tables.links(spark, folder), movies)
+
+
 def top_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 best-rated movies with at least 100 valid ratings, with their titles."""
     movies = dedupe_catalogue(tables.catalogue(spark, folder))

@@ -8,11 +8,11 @@ therefore never collected, only reduced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import month_start, rating_time, utc_date
-from marquee.functions.literals import literal_names
+from marquee.functions.dates import month_start, parse_date, rating_time, utc_date
+from marquee.functions.literals import literal_names, record_name
 from marquee.operators.topk import top_k
 from marquee.sources.ratings import in_range, timed_valid_ratings, usable_ratings, valid_ratings
 
@@ -173,17 +173,38 @@ def decade_rating_stats(ratings: DataFrame, links: DataFrame, movies_df: DataFra
     )
 
 
+def movie_titles(links: DataFrame, movies_df: DataFrame) -> DataFrame:
+    """``movieId, title`` of the rated side's movies that reach the catalogue."""
+    reached = movie_paths(links, movies_df).join(movies_df.select("tmdbId", "title"), "tmdbId")
+    return reached.groupBy("movieId").agg(F.min(F.struct("tmdbId", "title")).alias("t")).select("movieId", F.col("t.title").alias("title"))
+
+
+def series_reception(ratings: DataFrame, links: DataFrame, movies_df: DataFrame) -> DataFrame:
+    """``series, position, tmdbId, title, ratings, mean_rating, change``: how each part of a film series is received.
+
+    Parts stand in order of their release; undated ones are left out. ``change`` is the difference to the part before,
+    null where either has no valid rating.
+    """
+    parts = movies_df.select("tmdbId", "title", parse_date("release_date").alias("date"), record_name("belongs_to_collection").alias("series"))
+    per_movie = valid_ratings(ratings).groupBy("movieId").agg(F.count("*").alias("n"), F.sum("rating").alias("s"))
+    reached = per_movie.join(movie_paths(links, movies_df), "movieId").groupBy("tmdbId").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    rated = parts.where("date IS NOT NULL AND series IS NOT NULL").join(reached, "tmdbId", "left").withColumn("mean_rating", F.col("s") / F.col("n"))
+    in_order = Window.partitionBy("series").orderBy("date", "tmdbId")
+    return rated.select(
+        "series",
+        F.row_number().over(in_order).alias("position"),
+        "tmdbId",
+        "title",
+        F.coalesce("n", F.lit(0)).alias("ratings"),
+        "mean_rating",
+        (F.col("mean_rating") - F.lag("mean_rating").over(in_order)).alias("change"),
+    )
+
+
 def top_rated_movies(ratings: DataFrame, links: DataFrame, movies_df: DataFrame, min_ratings: int = 100, k: int = 100) -> DataFrame:
     stats = movie_rating_stats(ratings).where(F.col("ratings") >= min_ratings)
     best = top_k(stats, [F.col("mean_rating").desc(), F.col("ratings").desc(), F.col("movieId").asc()], k)
-    titles = (
-        movie_paths(links, movies_df)
-        .join(movies_df.select("tmdbId", "title"), "tmdbId")
-        .groupBy("movieId")
-        .agg(F.min(F.struct("tmdbId", "title")).alias("t"))
-        .select("movieId", F.col("t.title").alias("title"))
-    )
-    return best.join(titles, "movieId", "left").select("rank", "movieId", "title", "ratings", "mean_rating")
+    return best.join(movie_titles(links, movies_df), "movieId", "left").select("rank", "movieId", "title", "ratings", "mean_rating")
 
 
 def unlinked_ratings(ratings: DataFrame, links: DataFrame, movies_df: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -367,6 +368,34 @@ def recommend(model: RatingModel, rated: DataFrame, k: int = 10, only: DataFrame
     return model.ids.decode(ranked.select("userId", "rank", "movieId", "prediction"))
 
 
+def fold_in(model: RatingModel, rated: DataFrame, reg_param: float = FACTOR_REG) -> DataFrame:
+    """``userId, features``: factors of users that the model doesn't know, from their ratings of movies that it knows.
+
+    They are what the next half-step of training would give these users with all movies left as they are: the least
+    squared error plus ``reg_param`` times the number of ratings times the squared length of the factors.
+    """
+    known = rated.join(model.movie_factors(), "movieId").select("userId", "rating", "features")
+
+    def solve(rows: pa.Table) -> pa.Table:
+        movies, stars = np.array(rows["features"].to_pylist(), float), rows["rating"].to_numpy()
+        factors = np.linalg.solve(movies.T @ movies + reg_param * len(stars) * np.eye(movies.shape[1]), movies.T @ stars)
+        return pa.table({"userId": rows["userId"][:1], "features": pa.array([factors.tolist()], pa.list_(pa.float32()))})
+
+    return known.groupBy("userId").applyInArrow(solve, "userId long, features array<float>")
+
+
+def with_users(model: RatingModel, users: DataFrame, path: str) -> RatingModel:
+    """A model with the movies of ``model`` and other ``users`` (``userId, features``), saved at ``path``."""
+    spark, ids = users.sparkSession, model.ids
+    lowest, highest = users.agg(F.min("userId"), F.max("userId")).first()
+    if ids.users is not None or lowest is not None and not -SHORT <= lowest <= highest < SHORT:
+        movies = ids.movies if ids.movies is not None else model.als.itemFactors.select(F.col("id").cast("bigint").alias("id"), F.col("id").alias("number"))
+        ids = IdNumbers(_numbered(users, "userId"), movies)
+    RatingModel(model.als, ids).save(path)
+    ids.encode(users).select(F.col("userId").cast("int").alias("id"), "features").write.mode("overwrite").parquet(f"{path}/userFactors")
+    return RatingModel.load(spark, path)
+
+
 LOWEST, HIGHEST = 0.5, 5.0
 
 

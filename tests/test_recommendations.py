@@ -206,3 +206,59 @@ def test_new_movies_do_not_touch_each_other(spark, small_dir, tmp_path):
     tmdb_id = next(iter(rows))[0]
     want = got[tmdb_id] | {"status": places[vocab.status_mode], "original_language_enc": languages.index("other")}
     assert rows == {(tmdb_id, name): value for name, value in want.items()}
+
+
+def test_reasons_are_the_most_similar_favourites(spark, small_dir):
+    rated, got = current(spark, small_dir), models.explained_recommendations(spark, small_dir).collect()
+    cosine = {}
+    for r in similarity.item_cosine_similarity(spark, small_dir).collect():
+        cosine[r.movieId_a, r.movieId_b] = cosine[r.movieId_b, r.movieId_a] = round(r.similarity, 6)
+    titles = {r.movieId: r.title for r in models.movie_titles(tables.links(spark, small_dir), catalogue._movies(spark, small_dir)).collect()}
+    assert len(got) == models.recommend_top_movies_per_user(spark, small_dir).count()
+    for r in got:
+        near = sorted((-cosine[r.movieId, m], m) for m, stars in rated[r.userId].items() if stars >= 4 and (r.movieId, m) in cosine)
+        assert (r.title, r.because_title) == (titles.get(r.movieId), titles.get(r.because_movieId))
+        assert r.similarity == (pytest.approx(-near[0][0], abs=1.1e-6) if near else None)
+        assert r.because_movieId == near[0][1] if near and (len(near) == 1 or near[1][0] - near[0][0] > 2e-6) else True
+
+
+@pytest.mark.parametrize("shift", [0, 3_000_000_000])
+def test_new_users_are_served_without_retraining(spark, tmp_path, shift):
+    """Users from 100 on are new; 101 gives twice the ratings of 100, and 102 rates only a movie nobody else knows."""
+    known = [(u, m, float(1 + (u * m + u) % 5)) for u in range(20) for m in range(15) if (u + m) % 4]
+    model = recommender.fit(spark.createDataFrame(known, "userId long, movieId long, rating double"))
+    new = [(100 + shift, m, 1.0 + m % 2) for m in range(4)] + [(101 + shift, m, 2 * (1.0 + m % 2)) for m in range(4)] + [(102 + shift, 99, 5.0)]
+    rated = spark.createDataFrame(new, "userId long, movieId long, rating double")
+    factors = {r.userId: r.features for r in recommender.fold_in(model, rated).collect()}
+    movies = {r.movieId: r.features for r in model.movie_factors().collect()}
+    assert factors.keys() == {100 + shift, 101 + shift}
+    for user, x in factors.items():
+        rows = [(movies[m], stars) for u, m, stars in new if u == user]
+        slope = [sum(v[i] * (sum(a * b for a, b in zip(x, v)) - stars) for v, stars in rows) + 0.1 * len(rows) * x[i] for i in range(len(x))]
+        assert slope == pytest.approx([0] * len(x), abs=1e-4)
+    served = recommender.with_users(model, recommender.fold_in(model, rated), f"{tmp_path}/served")
+    best = defaultdict(list)
+    for r in recommender.recommend(served, rated, 5).orderBy("userId", "rank").collect():
+        best[r.userId].append((r.movieId, r.prediction))
+    assert [m for m, _ in best[100 + shift]] == [m for m, _ in best[101 + shift]] and len(best[100 + shift]) == 5
+    assert [2 * p for _, p in best[100 + shift]] == pytest.approx([p for _, p in best[101 + shift]], rel=1e-4)
+    assert not {m for m, _ in best[100 + shift]} & set(range(4))
+
+
+def test_recommendations_for_new_users_of_the_feed(spark, small_dir):
+    first = {r.userId: r.first_at for r in ratings.upsert_latest_ratings(spark, small_dir).groupBy("userId").agg(features.F.min("rated_at").alias("first_at")).collect()}
+    new = {u for u, at in first.items() if at.year >= 2017}
+    got = models.recommend_to_new_users(spark, small_dir).collect()
+    assert new and {r.userId for r in got} <= new and len(got) > 5 * len(new)
+
+
+def test_series_reception(spark, small_dir):
+    texts = ["{'id': 1, 'name': 'Saga'}", "{'id': 1, 'name': 'Saga'}", "{'id': 1, 'name': 'Saga'}", "{'name': None}", "[{'name': 'Saga'}]", "{'name': 'A'}, {'name': 'B'}", None, "{'name': 'Alone'}", "{'id': 1, 'name': 'Saga'}"]
+    dates = ["2001-01-01", "1999-05-05", "2001-01-01", *["2000-01-01"] * 5, None]
+    movies = spark.createDataFrame([(i, f"t{i}", d, t) for i, (d, t) in enumerate(zip(dates, texts))], "tmdbId long, title string, release_date string, belongs_to_collection string")
+    links = spark.createDataFrame([(10, 0), (11, 1), (12, 1), (17, 7)], "movieId long, tmdbId long")
+    feed = spark.createDataFrame([(10, 4.0), (10, 2.0), (11, 5.0), (12, 4.0), (12, 9.0)], "movieId long, rating double")
+    got = sorted(tuple(r) for r in ratings.stats.series_reception(feed, links, movies).collect())
+    assert got == [("Alone", 1, 7, "t7", 0, None, None), ("Saga", 1, 1, "t1", 2, 4.5, None), ("Saga", 2, 0, "t0", 2, 3.0, -1.5), ("Saga", 3, 2, "t2", 0, None, None)]
+    whole = ratings.series_reception(spark, small_dir).collect()
+    assert all({r.position for r in whole if r.series == s} == set(range(1, 1 + sum(r.series == s for r in whole))) for s in {r.series for r in whole})
