@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 #: Most narrow rows that are sent to every executor; longer tables are joined by a shuffle.
 BROADCAST_ROWS = 500_000
+#: Most entries of a list column, some 16 bytes each, that are sent along with them.
+BROADCAST_ENTRIES = 8_000_000
 
 
-def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """The table, marked for broadcast if it has at most ``rows`` rows. It should be checkpointed: it is counted here."""
-    return F.broadcast(table) if table.limit(rows + 1).count() <= rows else table
+def broadcast_if_small(table: DataFrame, rows: int = BROADCAST_ROWS, *, entries_of: str | None = None) -> DataFrame:
+    """The table, marked for broadcast if it has at most ``rows`` rows. It should be checkpointed: it is counted here.
+
+    If it has a list column, ``entries_of`` names it, and the entries have to be few enough too.
+    """
+    small = table.limit(rows + 1).count() <= rows
+    if small and entries_of:
+        small = (table.agg(F.sum(F.size(entries_of))).first()[0] or 0) <= BROADCAST_ENTRIES
+    return F.broadcast(table) if small else table
 
 
 def components(links: DataFrame) -> DataFrame:

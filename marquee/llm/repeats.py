@@ -132,7 +132,7 @@ def repeated_ranges(docs: DataFrame, *, length: int = 100) -> DataFrame:
     at = F.col("piece")
     piece = F.substring(F.col("text").cast("binary"), at["start"] + 1, at["end"] - at["start"])
     read = (
-        docs.join(broadcast_if_small(wanted), F.col("doc_id") == F.col("of_doc"))
+        docs.join(broadcast_if_small(wanted, entries_of="wanted"), F.col("doc_id") == F.col("of_doc"))
         .select("doc_id", "text", F.explode("wanted").alias("piece"))
         .select("doc_id", at["start"].alias("at"), at["core"].alias("core"), at["crowded"].alias("crowded"), piece.alias("bytes"))
         .checkpoint()
@@ -175,7 +175,7 @@ def merge_ranges(starts: np.ndarray, ends: np.ndarray, size: int) -> list[tuple[
 
 
 def remove_repeats(docs: DataFrame, *, length: int = 100) -> DataFrame:
-    """All columns of the documents, the ``removed`` ranges, and ``kept``, the bytes left."""
+    """All columns of the documents, the ``removed`` ranges, and ``kept``, the bytes left; these replace columns of their names."""
 
     @F.pandas_udf("struct<removed:array<struct<start:int,end:int>>,kept:binary>")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
@@ -189,8 +189,9 @@ def remove_repeats(docs: DataFrame, *, length: int = 100) -> DataFrame:
         return pd.DataFrame({"removed": removed, "kept": kept})
 
     found = repeated_ranges(docs, length=length).groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set(F.struct("start", "end")).alias("ranges")).checkpoint()
-    joined = docs.join(broadcast_if_small(found), docs["doc_id"] == F.col("of_doc"), "left")
-    return joined.select(*(docs[c] for c in docs.columns), cut(docs["text"], "ranges").alias("cut")).select(*docs.columns, "cut.removed", "cut.kept")
+    joined = docs.join(broadcast_if_small(found, entries_of="ranges"), docs["doc_id"] == F.col("of_doc"), "left")
+    others = [docs[c] for c in docs.columns if c not in ("removed", "kept")]
+    return joined.select(F.struct(*others).alias("doc"), cut(docs["text"], "ranges").alias("cut")).select("doc.*", "cut.removed", "cut.kept")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
