@@ -50,6 +50,12 @@ def test_blocks_grow_with_the_root_of_the_ratings(spark, monkeypatch):
     assert recommender.measured(rows)[1] == 30 and recommender.measured(rows.limit(10))[1] == recommender.LEAST_BLOCKS
 
 
+def test_lineage_of_a_fit_does_not_grow_with_its_iterations(spark):
+    rows = spark.createDataFrame([(u, m, float(1 + (u * m) % 5)) for u in range(12) for m in range(6)], "userId long, movieId long, rating double")
+    few, many = (recommender.fit(rows, recommender.Setting(2, n, 0.1)).als.userFactors.rdd.toDebugString() for n in (3, 9))
+    assert few.count(b"\n") == many.count(b"\n")
+
+
 def test_held_out_predictions(spark, small_dir):
     tagged = recommender.split_usable(tables.ratings(spark, small_dir)).collect()
     users, movies = ({r[i] for r in tagged if r.split == "train"} for i in (0, 1))
