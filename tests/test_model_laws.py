@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import threading
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -56,6 +58,27 @@ def test_lineage_of_a_fit_does_not_grow_with_its_iterations(spark):
     assert few.count(b"\n") == many.count(b"\n")
 
 
+def test_large_models_are_fitted_alone(spark):
+    running, most, lock = [], [], threading.Lock()
+
+    def one(task):
+        with lock:
+            running.append(task)
+            most.append(len(running))
+        time.sleep(0.3)
+        with lock:
+            running.remove(task)
+        return task
+
+    def together(blocks):
+        most.clear()
+        assert recommender._for_each(spark, one, range(4), 4, blocks) == [0, 1, 2, 3]
+        return max(most)
+
+    assert together(recommender.LEAST_BLOCKS) == 4
+    assert together(100) == 1
+
+
 def test_held_out_predictions(spark, small_dir):
     tagged = recommender.split_usable(tables.ratings(spark, small_dir)).collect()
     users, movies = ({r[i] for r in tagged if r.split == "train"} for i in (0, 1))
