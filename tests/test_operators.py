@@ -15,6 +15,7 @@ from marquee.functions.text import bigrams, normalize_text, tokenize, year_in_te
 from marquee.operators.latest import LatestRatingsTable
 from marquee.operators.similarity import co_rated_pairs, item_cosine
 from marquee.operators.split import split_column
+from marquee.operators import topk
 from marquee.operators.topk import global_rank, top_k_per_group
 from marquee.session import job_dir
 
@@ -63,6 +64,16 @@ def test_cosine_blocked_heavy_users_match_brute_force(spark):
         assert pairs.where("count > 1").count() == 0
 
 
+def test_top_k_per_group_shuffles_only_candidates(spark, capsys, monkeypatch):
+    df = spark.range(500).selectExpr("id % 3 AS g", "id AS item", "id % 7 AS score")
+    first = lambda: top_k_per_group(df, ["g"], [F.col("score").desc(), F.col("item").asc()], 5, salt_of=F.col("item"))
+    few = first()
+    few.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    monkeypatch.setattr(topk, "LARGE_K", 1)
+    assert sorted(few.collect()) == sorted(first().collect())
+
+
 def test_top_k_per_group_with_ties_and_a_dominant_group(spark):
     rng = random.Random(3)
     rows = [(0, i, float(rng.randint(0, 20))) for i in range(500)]
