@@ -10,6 +10,7 @@ import pytest
 
 from marquee import tables
 from marquee.jobs import models, ratings, similarity, streams
+from marquee.streaming import ratings_stream
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -135,3 +136,12 @@ def test_streams_survive_restarts(spark, small_dir, tmp_path, job):
     tables_of_both = job(spark, str(tmp_path), out=f"{tmp_path}/out"), job(spark, small_dir)
     resumed, whole = (sorted(repr([round(v, 9) if isinstance(v, float) else v for v in r]) for r in df.collect()) for df in tables_of_both)
     assert resumed == whole
+
+
+def test_state_of_daily_counts_is_kept_outside_the_heap(spark, tmp_path):
+    rows = [(u, m, 4.0, str(1_000_000_000 + 40_000 * u)) for u in range(9) for m in range(3)]
+    spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp string").write.parquet(f"{tmp_path}/feed")
+    counts, _ = ratings_stream.daily_counts(spark, f"{tmp_path}/feed", f"{tmp_path}/out")
+    assert sum(r.ratings for r in counts.collect()) == len(rows)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/_checkpoint/offsets/0").read_text()
+    assert spark.conf.get(ratings_stream.STATE_STORE, None) is None
