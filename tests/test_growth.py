@@ -1,8 +1,22 @@
 """What a task holds and what is shuffled must not outgrow the tables."""
 
-from marquee.plans import recommender
+import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+
+from marquee.plans import recommender, regression
 
 
 def test_two_million_ratings_are_fitted_in_few_blocks(spark):
     rows = spark.range(2_000_000).selectExpr("id AS userId", "id % 1000 AS movieId")
     assert recommender.measured(rows)[1] == recommender.LEAST_BLOCKS
+
+
+def test_regression_on_reduced_rows_is_the_regression_on_all(spark):
+    rows = [([float(u), float(m), float(m % 3), 7.0], float((u * m) % 9) / 2 + 0.5) for u in range(1, 60) for m in range(5)]
+    table = spark.createDataFrame(rows, "features array<float>, rating float")
+    plain = LinearRegression(labelCol="rating", regParam=0.1, solver="normal").fit(table.withColumn("features", array_to_vector("features")))
+    model = regression.fit(table, 0.1)
+    assert regression.reduced(table).count() == 4 * 5
+    assert [*model.coefficients, model.intercept] == pytest.approx([*plain.coefficients, plain.intercept], rel=1e-6, abs=1e-9)
+    assert regression._error(model, regression.reduced(table)) == pytest.approx(plain.summary.rootMeanSquaredError, rel=1e-6)
