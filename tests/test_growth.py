@@ -4,6 +4,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 
+from marquee.operators import similarity
 from marquee.plans import recommender, regression
 
 
@@ -20,3 +21,15 @@ def test_regression_on_reduced_rows_is_the_regression_on_all(spark):
     assert regression.reduced(table).count() == 4 * 5
     assert [*model.coefficients, model.intercept] == pytest.approx([*plain.coefficients, plain.intercept], rel=1e-6, abs=1e-9)
     assert regression._error(model, regression.reduced(table)) == pytest.approx(plain.summary.rootMeanSquaredError, rel=1e-6)
+
+
+def test_lengths_are_sent_to_the_pairs(spark):
+    rows = spark.createDataFrame([(u, m, 3.0) for u in range(4) for m in range(4)], "userId long, movieId long, rating double")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = similarity.item_cosine(rows)
+        assert pairs._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") == 2
+        assert {r.similarity for r in pairs.collect()} == {1.0}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
