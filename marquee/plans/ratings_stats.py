@@ -8,15 +8,27 @@ therefore never collected, only reduced.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import month_start, parse_date, rating_time, utc_date
 from marquee.functions.literals import literal_names, record_name
 from marquee.operators.topk import top_k
+from marquee.session import ensure_checkpoint_dir
 from marquee.sources.ratings import in_range, timed_valid_ratings, usable_ratings, valid_ratings
 
 
+#: Ratings that one task sorts or adds up, where a step keeps many groups in memory.
+RATINGS_PER_PART = 1_000_000
+
+
+def parts_of(rows: DataFrame) -> int:
+    """How many partitions to deal the rows out to, so that a task's memory does not grow with the table."""
+    return max(8, math.ceil(rows.count() / RATINGS_PER_PART))
+
+
 def movie_rating_stats(ratings: DataFrame) -> DataFrame:
     return (
         valid_ratings(ratings)
@@ -230,12 +242,21 @@ def approx_distinct_raters(ratings: DataFrame, error: float = 0.01, exact_up_to:
     The sketch keeps a maximum per register, so neither row order nor
     partitioning changes an estimate. Only the ratings of movies that may have
     at most ``exact_up_to`` raters are counted exactly.
+
+    A sketch takes over 10 KB. Movies are therefore dealt out first, the most rated ones in several parts, so that a
+    task holds the sketches of its own movies and not of all.
     """
+    ensure_checkpoint_dir(ratings.sparkSession)
     valid = valid_ratings(ratings).select("movieId", "userId")
-    estimates = valid.groupBy("movieId").agg(F.approx_count_distinct("userId", error).alias("estimate"))
-    small = estimates.where(F.col("estimate") <= exact_up_to * (1 + 5 * error)).select("movieId")
+    sizes = valid.groupBy("movieId").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    many = sizes.where(F.col("rows") > exact_up_to).select("movieId", F.ceil(F.col("rows") / RATINGS_PER_PART).alias("_parts"))
+    dealt = valid.join(many, "movieId").withColumn("_part", F.pmod(F.xxhash64("userId"), "_parts"))
+    dealt = dealt.select("movieId", "userId", "_part").repartition(parts_of(ratings), "movieId", "_part")
+    estimates = dealt.groupBy("movieId").agg(F.approx_count_distinct("userId", error).alias("estimate")).checkpoint()
+    large = estimates.where(F.col("estimate") > exact_up_to * (1 + 5 * error))
+    small = sizes.join(large, "movieId", "left_anti").select("movieId")
     exact = valid.join(small, "movieId", "left_semi").groupBy("movieId").agg(F.count_distinct("userId").alias("exact"))
-    return estimates.join(exact, "movieId", "left").select("movieId", F.coalesce("exact", "estimate").alias("raters_estimate"))
+    return large.select("movieId", F.col("estimate").alias("raters_estimate")).unionAll(exact)
 
 
 QUANTILES = [0.25, 0.5, 0.75, 0.9]

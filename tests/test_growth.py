@@ -3,9 +3,10 @@
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from marquee.operators import similarity
-from marquee.plans import recommender, regression
+from marquee.plans import ratings_stats, recommender, regression
 
 
 def test_two_million_ratings_are_fitted_in_few_blocks(spark):
@@ -33,3 +34,10 @@ def test_lengths_are_sent_to_the_pairs(spark):
         assert {r.similarity for r in pairs.collect()} == {1.0}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
+def test_sketch_of_a_movie_in_parts_is_that_of_the_whole(spark, monkeypatch):
+    monkeypatch.setattr(ratings_stats, "RATINGS_PER_PART", 500)
+    feed = spark.range(3000).select(F.col("id").alias("userId"), F.when(F.col("id") < 60, 2).otherwise(1).cast("long").alias("movieId"), F.lit(4.0).alias("rating"), F.lit("1000000000").alias("timestamp"))
+    whole = feed.where("movieId = 1").agg(F.approx_count_distinct("userId", 0.01)).first()[0]
+    assert {tuple(r) for r in ratings_stats.approx_distinct_raters(feed).collect()} == {(1, whole), (2, 60)}
