@@ -118,14 +118,16 @@ def genre_rating_stats(ratings: DataFrame, links: DataFrame, movies_df: DataFram
 
 def user_genre_affinity(ratings: DataFrame, links: DataFrame, movies_df: DataFrame) -> DataFrame:
     """Ratings and mean rating per user and genre; a rating counts once per distinct genre of its movie."""
-    per_pair = valid_ratings(ratings).groupBy("userId", "movieId").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
     genres = movies_df.select("tmdbId", F.explode(F.array_distinct(literal_names("genres"))).alias("genre")).where(
         F.col("genre").isNotNull()
     )
+    # A user's ratings are brought together before they are spread over genres, so each task adds up few users.
+    of_movie = movie_paths(links, movies_df).join(genres, "tmdbId").groupBy("movieId").agg(F.collect_list("genre").alias("genres"))
+    by_user = valid_ratings(ratings).select("userId", "movieId", "rating").join(of_movie, "movieId").repartition(parts_of(ratings), "userId")
     return (
-        per_pair.join(movie_paths(links, movies_df).join(genres, "tmdbId"), "movieId")
+        by_user.select("userId", "rating", F.explode("genres").alias("genre"))
         .groupBy("userId", "genre")
-        .agg(F.sum("n").alias("ratings"), (F.sum("s") / F.sum("n")).alias("mean_rating"))
+        .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
     )
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marquee.operators import similarity
 from marquee.plans import ratings_stats, recommender, regression
 
+RATING = "userId long, movieId long, rating double, timestamp string"
+
 
 def test_two_million_ratings_are_fitted_in_few_blocks(spark):
     rows = spark.range(2_000_000).selectExpr("id AS userId", "id % 1000 AS movieId")
@@ -41,3 +43,13 @@ def test_sketch_of_a_movie_in_parts_is_that_of_the_whole(spark, monkeypatch):
     feed = spark.range(3000).select(F.col("id").alias("userId"), F.when(F.col("id") < 60, 2).otherwise(1).cast("long").alias("movieId"), F.lit(4.0).alias("rating"), F.lit("1000000000").alias("timestamp"))
     whole = feed.where("movieId = 1").agg(F.approx_count_distinct("userId", 0.01)).first()[0]
     assert {tuple(r) for r in ratings_stats.approx_distinct_raters(feed).collect()} == {(1, whole), (2, 60)}
+
+
+def test_genres_are_counted_in_as_many_tasks_as_ratings_need(spark, monkeypatch):
+    monkeypatch.setattr(ratings_stats, "RATINGS_PER_PART", 10)
+    feed = spark.createDataFrame([(n % 30, 1, 4.0, "1000000000") for n in range(120)], RATING)
+    links = spark.createDataFrame([(1, 5, 9)], "movieId long, imdbId long, tmdbId long")
+    movies = spark.createDataFrame([(9, "[{'id': 1, 'name': 'Drama'}, {'id': 2, 'name': 'War'}]")], "tmdbId long, genres string")
+    affinity = ratings_stats.user_genre_affinity(feed, links, movies)
+    assert affinity.rdd.getNumPartitions() == 12
+    assert {(r.genre, r.ratings, r.mean_rating) for r in affinity.collect()} == {("Drama", 4, 4.0), ("War", 4, 4.0)}
