@@ -1,5 +1,7 @@
 """What a task holds and what is shuffled must not outgrow the tables."""
 
+import datetime as dt
+
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import similarity
 from marquee.plans import ratings_stats, recommender, regression
+from marquee.streaming import ratings_stream
 
 RATING = "userId long, movieId long, rating double, timestamp string"
 
@@ -53,3 +56,11 @@ def test_genres_are_counted_in_as_many_tasks_as_ratings_need(spark, monkeypatch)
     affinity = ratings_stats.user_genre_affinity(feed, links, movies)
     assert affinity.rdd.getNumPartitions() == 12
     assert {(r.genre, r.ratings, r.mean_rating) for r in affinity.collect()} == {("Drama", 4, 4.0), ("War", 4, 4.0)}
+
+
+def test_sessions_are_cut_in_as_many_tasks_as_ratings_need(spark, monkeypatch):
+    monkeypatch.setattr(ratings_stats, "RATINGS_PER_PART", 10)
+    start = dt.datetime(2001, 1, 1)
+    timed = spark.createDataFrame([(n % 30, start + dt.timedelta(hours=n)) for n in range(120)], "userId long, rated_at timestamp")
+    sessions = ratings_stream.sessionize(timed)
+    assert sessions.rdd.getNumPartitions() == 12 and sessions.count() == 120
