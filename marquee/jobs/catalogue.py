@@ -265,12 +265,12 @@ def enriched_ratings(spark: SparkSession, folder: str) -> tuple[DataFrame, feat.
 
 
 def enrich_ratings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Movie features attached to every rating; the full table, flags included, as headed CSV."""
+    """Movie features attached to every rating; the full table, flags included, as headed CSV in gzip."""
     out = out or job_dir(spark, "enrich_ratings")
     enriched, _ = enriched_ratings(spark, folder)
     write_parquet(enriched, f"{out}/enriched", mode="overwrite")
     written = spark.read.parquet(f"{out}/enriched")
-    write_csv(written, f"{out}/enriched_csv", mode="overwrite")
+    write_csv(written, f"{out}/enriched_csv", mode="overwrite", compression="gzip")
     return written.select(*ENRICHED_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from marquee.jobs import catalogue
 from marquee.operators import similarity
 from marquee.plans import ratings_stats, recommender, regression
 from marquee.streaming import ratings_stream
@@ -64,3 +65,10 @@ def test_sessions_are_cut_in_as_many_tasks_as_ratings_need(spark, monkeypatch):
     timed = spark.createDataFrame([(n % 30, start + dt.timedelta(hours=n)) for n in range(120)], "userId long, rated_at timestamp")
     sessions = ratings_stream.sessionize(timed)
     assert sessions.rdd.getNumPartitions() == 12 and sessions.count() == 120
+
+
+def test_enriched_ratings_are_written_as_compressed_csv(spark, small_dir, tmp_path):
+    rows = catalogue.enrich_ratings(spark, small_dir, out=str(tmp_path)).count()
+    files = [*(tmp_path / "enriched_csv").glob("part-*")]
+    assert files and all(file.name.endswith(".csv.gz") for file in files)
+    assert spark.read.csv(f"{tmp_path}/enriched_csv", header=True).count() == rows
