@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -72,3 +73,23 @@ def test_enriched_ratings_are_written_as_compressed_csv(spark, small_dir, tmp_pa
     files = [*(tmp_path / "enriched_csv").glob("part-*")]
     assert files and all(file.name.endswith(".csv.gz") for file in files)
     assert spark.read.csv(f"{tmp_path}/enriched_csv", header=True).count() == rows
+
+
+def test_only_the_best_movies_of_a_user_are_shuffled(spark, monkeypatch):
+    """Users are not paired with all movies; longest-first scoring in parts finds what comparing everything finds."""
+    rows = spark.createDataFrame([(u, m, float(1 + (u * m) % 5)) for u in range(40) for m in range(60) if (u + m) % 3 == 0], "userId long, movieId long, rating double")
+    model = recommender.fit(rows, recommender.Setting(3, 3, 0.1))
+    users, movies = ({r[0]: np.array(r.features) for r in side.collect()} for side in (model.user_factors(), model.movie_factors()))
+    want = {(u, m): users[u] @ movies[m] for u in users for m in movies if (u + m) % 3}
+    for most in (60, 20):
+        monkeypatch.setattr(recommender, "MOVIES_AT_ONCE", most)
+        monkeypatch.setattr(recommender, "MOVIES_SCORED", 7)
+        monkeypatch.setattr(recommender, "USERS_SCORED", 9)
+        best = recommender.recommend(model, rows, 5)
+        plan = best._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        got = best.collect()
+        assert len(got) == 5 * 40 and all(r.prediction == pytest.approx(want[r.userId, r.movieId], abs=1e-5) for r in got)
+        for u in users:
+            top = sorted((v for (w, _), v in want.items() if w == u), reverse=True)[:5]
+            assert [r.prediction for r in sorted(got, key=lambda r: r["rank"]) if r.userId == u] == pytest.approx(top, abs=1e-5)
