@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.jobs import catalogue
 from marquee.operators import similarity
+from marquee.operators.split import split_column
 from marquee.plans import ratings_stats, recommender, regression
 from marquee.streaming import ratings_stream
 
@@ -93,3 +94,25 @@ def test_only_the_best_movies_of_a_user_are_shuffled(spark, monkeypatch):
         for u in users:
             top = sorted((v for (w, _), v in want.items() if w == u), reverse=True)[:5]
             assert [r.prediction for r in sorted(got, key=lambda r: r["rank"]) if r.userId == u] == pytest.approx(top, abs=1e-5)
+
+
+def test_features_are_joined_to_the_moments_of_a_movie(spark):
+    """Split and folds are those of the whole feature table, and a fit joins no single rating to its features."""
+    rows = spark.createDataFrame([(u, m, float((u * m) % 9) / 2 + 0.5) for u in range(1, 40) for m in range(6)], "userId long, movieId long, rating double")
+    linked = spark.createDataFrame([(m, m * 1.5, m % 2) for m in (0, 1, 2, 3, 3)], "movieId long, popularity double, flag int")
+    linked = linked.selectExpr("*", *(f"0 AS {name}" for name in regression.FEATURE_ORDER[3:]))
+    table = regression.feature_table(rows.join(linked, "movieId", "left"), ["flag"])
+    parts = regression.RatedFeatures.of(rows, linked, ["flag"])
+    one, other = regression.fit(table), regression.fit(parts)
+    assert [*other.coefficients, other.intercept] == pytest.approx([*one.coefficients, one.intercept], rel=1e-6, abs=1e-9)
+    want = table.groupBy(split_column(regression.ROW_KEY, 5, 0.3).alias("side"), "movieId").count()
+    got = parts.reduced(side=lambda key: split_column(key, 5, 0.3)).groupBy("side", F.col("features")[1].cast("long").alias("movieId")).agg(F.sum("weight"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    groups = regression.RatedFeatures.reduced(parts)._jdf.queryExecution().optimizedPlan().toString()
+    assert groups.index("Join") < groups.index("Aggregate")
+
+
+def test_few_blocks_hold_the_movies_of_a_tuned_model(spark):
+    """Every further block of movies gets the factors of nearly all users once more in each iteration."""
+    rows = spark.range(2_000_000).selectExpr("id AS userId", "id % 1000 AS movieId")
+    assert recommender.measured(rows)[2] == 1
