@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from marquee.jobs import catalogue
-from marquee.operators import similarity
+from marquee.operators import pair_sums, similarity
 from marquee.operators.split import split_column
 from marquee.plans import ratings_stats, recommender, regression
 from marquee.streaming import ratings_stream
@@ -116,3 +116,39 @@ def test_few_blocks_hold_the_movies_of_a_tuned_model(spark):
     """Every further block of movies gets the factors of nearly all users once more in each iteration."""
     rows = spark.range(2_000_000).selectExpr("id AS userId", "id % 1000 AS movieId")
     assert recommender.measured(rows)[2] == 1
+
+
+PAIR_EXCHANGES = ("hashpartitioning(movieId_a", "hashpartitioning(movieId_b")
+
+
+def _shuffles_pairs(rows) -> bool:
+    """Whether single pairs of movies are dealt out by their ids."""
+    return any(name in rows._jdf.queryExecution().executedPlan().toString() for name in PAIR_EXCHANGES)
+
+
+@pytest.fixture
+def rated(spark):
+    """User 0 has rated many movies, some ratings have no user, and one is given twice."""
+    rows = [(u, m, float(1 + (u * m) % 5)) for u in range(30) for m in range(40) if u == 0 or (u + m) % 4 == 0]
+    return spark.createDataFrame([*rows, (None, 3, 2.0), (None, 5, 4.0), (7, 1, 3.0), (7, 1, 3.0)], "userId long, movieId long, rating double")
+
+
+def _brute_sums(rows) -> dict:
+    sums = {}
+    for a in rows:
+        for b in rows:
+            if a.userId is not None and a.userId == b.userId and a.movieId < b.movieId:
+                sums[a.movieId, b.movieId] = sums.get((a.movieId, b.movieId), 0.0) + a.rating * b.rating
+    return sums
+
+
+def test_sums_of_pairs_are_packed_before_they_are_shuffled(spark, rated, monkeypatch):
+    """Users in parts, few pairs at a time and packed sums give what comparing all rows gives."""
+    monkeypatch.setattr(pair_sums, "RATINGS_AT_ONCE", 50)
+    monkeypatch.setattr(pair_sums, "PAIRS_AT_ONCE", 30)
+    monkeypatch.setattr(pair_sums, "SUMS_HELD", 100)
+    want = _brute_sums(rated.collect())
+    for block in (7, 2048):
+        got = {(r.movieId_a, r.movieId_b): r.total for r in pair_sums.pair_sums(rated, block).collect()}
+        assert got == want
+    assert not _shuffles_pairs(similarity.item_cosine(rated))
