@@ -152,3 +152,10 @@ def test_sums_of_pairs_are_packed_before_they_are_shuffled(spark, rated, monkeyp
         got = {(r.movieId_a, r.movieId_b): r.total for r in pair_sums.pair_sums(rated, block).collect()}
         assert got == want
     assert not _shuffles_pairs(similarity.item_cosine(rated))
+
+
+def test_common_raters_are_counted_before_they_are_shuffled(spark, rated):
+    got = similarity.co_rating_counts(rated)
+    ones = _brute_sums(rated.withColumn("rating", F.lit(1.0)).distinct().collect())
+    assert {tuple(r) for r in got.collect()} == {(*pair, int(n)) for pair, n in ones.items() if n >= 2}
+    assert not _shuffles_pairs(got)
