@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.jobs import catalogue
 from marquee.operators import pair_sums, similarity
 from marquee.operators.split import split_column
-from marquee.plans import ratings_stats, recommender, regression
+from marquee.plans import ratings_stats, recommender, regression, similarity_jobs
 from marquee.streaming import ratings_stream
 
 RATING = "userId long, movieId long, rating double, timestamp string"
@@ -159,3 +159,11 @@ def test_common_raters_are_counted_before_they_are_shuffled(spark, rated):
     ones = _brute_sums(rated.withColumn("rating", F.lit(1.0)).distinct().collect())
     assert {tuple(r) for r in got.collect()} == {(*pair, int(n)) for pair, n in ones.items() if n >= 2}
     assert not _shuffles_pairs(got)
+
+
+def test_pairs_are_exported_as_compressed_csv(spark, rated, tmp_path):
+    pairs = similarity.item_cosine(rated)
+    written = similarity_jobs.write_similarity_export(spark, pairs, f"{tmp_path}/pairs", f"{tmp_path}/csv")
+    files = [*(tmp_path / "csv").glob("part-*")]
+    assert files and all(file.name.endswith(".csv.gz") for file in files)
+    assert spark.read.csv(f"{tmp_path}/csv", header=True).count() == written.count() == pairs.count()
