@@ -167,3 +167,12 @@ def test_pairs_are_exported_as_compressed_csv(spark, rated, tmp_path):
     files = [*(tmp_path / "csv").glob("part-*")]
     assert files and all(file.name.endswith(".csv.gz") for file in files)
     assert spark.read.csv(f"{tmp_path}/csv", header=True).count() == written.count() == pairs.count()
+
+
+def test_only_wanted_pairs_leave_the_sums(spark, rated):
+    """Candidates are not joined to the table of all pairs."""
+    wanted = spark.createDataFrame([(1, 5), (2, 3), (8, 99)], "movieId_a long, movieId_b long")
+    every = {(r.movieId_a, r.movieId_b): r.similarity for r in similarity.item_cosine(rated).collect()}
+    got = similarity.item_cosine_of(wanted, rated)
+    assert {(r.movieId_a, r.movieId_b): r.similarity for r in got.collect()} == {pair: every[pair] for pair in ((1, 5), (2, 3)) if pair in every}
+    assert not _shuffles_pairs(got)
