@@ -176,3 +176,13 @@ def test_only_wanted_pairs_leave_the_sums(spark, rated):
     got = similarity.item_cosine_of(wanted, rated)
     assert {(r.movieId_a, r.movieId_b): r.similarity for r in got.collect()} == {pair: every[pair] for pair in ((1, 5), (2, 3)) if pair in every}
     assert not _shuffles_pairs(got)
+
+
+def test_sampled_products_are_packed_before_they_are_shuffled(spark, rated, monkeypatch):
+    asked = []
+    monkeypatch.setattr(similarity_jobs, "item_cosine_of", lambda wanted, current: asked.append(wanted) or similarity.item_cosine_of(wanted, current))
+    one = rated.where("userId IS NOT NULL").distinct().groupBy("userId", "movieId").agg(F.max("rating").alias("rating"))
+    every = {(r.movieId_a, r.movieId_b): r.similarity for r in similarity.item_cosine(one).collect()}
+    got = similarity_jobs.approx_similar_pairs(one, 0.5)
+    assert {(r.movieId_a, r.movieId_b) for r in got.collect()} == {pair for pair, value in every.items() if value >= 0.5}
+    assert asked[0].count() < len(every) and not _shuffles_pairs(got)
