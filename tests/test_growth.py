@@ -186,3 +186,15 @@ def test_sampled_products_are_packed_before_they_are_shuffled(spark, rated, monk
     got = similarity_jobs.approx_similar_pairs(one, 0.5)
     assert {(r.movieId_a, r.movieId_b) for r in got.collect()} == {pair for pair, value in every.items() if value >= 0.5}
     assert asked[0].count() < len(every) and not _shuffles_pairs(got)
+
+
+def test_an_update_does_not_shuffle_the_table_of_pairs(spark, tmp_path, monkeypatch):
+    plans, write = [], similarity_jobs.VersionedTable.write
+    monkeypatch.setattr(similarity_jobs.VersionedTable, "write", lambda self, rows, version: plans.append(_shuffles_pairs(rows)) or write(self, rows, version))
+    feed = spark.createDataFrame([(u, m, float(1 + (u * m) % 5), str(1000000000 + u)) for u in range(20) for m in range(12) if (u + m) % 3], RATING)
+    late = (F.col("userId") > 15) & (F.col("movieId") < 4)
+    state = similarity_jobs.SimilarityState(spark, str(tmp_path))
+    state.apply(feed.where(~late), 0)
+    got = {(r.movieId_a, r.movieId_b): r.similarity for r in state.apply(feed.where(late), 1).collect()}
+    want = {(r.movieId_a, r.movieId_b): r.similarity for r in similarity.item_cosine(feed).collect()}
+    assert got == pytest.approx(want) and plans == [False, False]
