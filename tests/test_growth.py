@@ -198,3 +198,15 @@ def test_an_update_does_not_shuffle_the_table_of_pairs(spark, tmp_path, monkeypa
     got = {(r.movieId_a, r.movieId_b): r.similarity for r in state.apply(feed.where(late), 1).collect()}
     want = {(r.movieId_a, r.movieId_b): r.similarity for r in similarity.item_cosine(feed).collect()}
     assert got == pytest.approx(want) and plans == [False, False]
+
+
+def test_reasons_do_not_shuffle_the_table_of_pairs(spark, rated):
+    recommended = spark.createDataFrame([(1, 2, 1), (2, 1, 1), (3, 99, 1)], "userId long, movieId long, rank int")
+    cosine = {(r.movieId, r.other): r.similarity for r in similarity.both_directions(similarity.item_cosine(rated)).collect()}
+    liked = {(r.userId, r.movieId) for r in rated.where("rating >= 4").collect()}
+    got = similarity_jobs.recommendation_reasons(recommended, rated)
+    for r in got.collect():
+        known = [(-round(cosine[r.movieId, m], 6), m) for u, m in liked if u == r.userId and (r.movieId, m) in cosine]
+        similarity_now, movie = min(known, default=(None, None))
+        assert (r.because_movieId, r.similarity) == (movie, None if movie is None else -similarity_now)
+    assert not _shuffles_pairs(got)
